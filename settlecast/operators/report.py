@@ -105,7 +105,10 @@ def feature_correlation(rows: DataFrame, features, label: str = LABEL) -> DataFr
         x, y = F.when(both, F.col(f).cast("double")), F.when(both, F.col(label))
         n = F.count(x)
         ok = (n >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0)
-        aggs.append(F.struct(F.lit(f).alias("feature"), F.when(ok, F.corr(x, y)).alias("correlation"),
+        # covariance over the product of deviations; try_divide keeps a zero
+        # variance from raising under ANSI arithmetic
+        corr = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+        aggs.append(F.struct(F.lit(f).alias("feature"), F.when(ok, corr).alias("correlation"),
                              n.alias("rows")).alias(f))
     wide = rows.agg(*aggs)
     return wide.select(F.explode(F.array(*[F.col(f) for f in features])).alias("r")).select("r.*")

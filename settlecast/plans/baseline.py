@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlecast.functions.rates import AS_OF, days_before, lagged_window, net_revenue, plain_rate
+from settlecast.functions.rates import AS_OF, days_before, lagged_window, net_revenue
 from settlecast.operators import deliveries as dl
 from settlecast.operators import evaluation as ev
 from settlecast.operators import metrics as mt
@@ -321,6 +321,3 @@ SELECT e.publisher_name, e.date, e.estimate_cad,
        abs(e.estimate_cad - CASE WHEN c.revenue_cad > 0 THEN c.revenue_cad * 0.5 END) AS abs_error
 FROM est e LEFT JOIN current_state c ON c.publisher_name = e.publisher_name AND c.date = e.date"""
 
-
-def plain_rate_column():
-    return plain_rate(net_revenue())
