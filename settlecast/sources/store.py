@@ -50,12 +50,16 @@ class Store:
         return f"{self.namespace}__{name}"
 
     def exists(self, kind: str, name: str) -> bool:
+        """True when ``name`` was written completely: its own ``_SUCCESS``
+        marker, or that of its ``meta`` part for multi-part models, or any
+        content for stream folders."""
         path = self.path(kind, name)
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-            fs.exists(jpath) and kind in ("models", "streams"))
+        hadoop_path = jvm.org.apache.hadoop.fs.Path
+        fs = hadoop_path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if kind == "streams":
+            return fs.exists(hadoop_path(path))
+        return fs.exists(hadoop_path(path + "/_SUCCESS")) or fs.exists(hadoop_path(path + "/meta/_SUCCESS"))
 
     # -- tables ----------------------------------------------------------
     def replace_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
