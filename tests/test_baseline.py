@@ -25,3 +25,19 @@ CASES = [
 def test_matches_duckdb(spark, data_root, job, sql):
     for folder in folders(data_root):
         assert_same(job(spark, folder), folder, sql)
+
+
+def test_report_is_newest_first(spark, small):
+    dates = [r.date for r in bl.baseline_revenue_report(spark, small).collect()]
+    assert dates == sorted(dates, reverse=True)
+
+
+def test_errors_are_ordered_by_mae_with_nulls_last(spark, small):
+    maes = [r.mae for r in bl.naive_forecast_errors(spark, small).collect()]
+    present = [m for m in maes if m is not None]
+    assert present == sorted(present) and maes[:len(present)] == present
+
+
+def test_spine_keys_are_unique(spark, small):
+    spine = bl.rate_spine(spark, small)
+    assert spine.count() == spine.select("publisher_name", "date").distinct().count()
