@@ -18,7 +18,7 @@ from settlecast.operators import metrics as mt
 from settlecast.operators import report as rp
 from settlecast.operators.drift import drift_forecast as drift_frame
 from settlecast.plans.common import (
-    CURRENT_STATE_CTE, EXCLUDED, KNOWN_AT, MATURE_AUDIENCE_SQL, as_date, state, tables,
+    CURRENT_STATE_CTE, EXCLUDED, KNOWN_AT, MATURE_AUDIENCE_SQL, as_date, shared_state, state, tables,
 )
 from settlecast.plans.ingest import ENRICHED_SQL_BODY, enriched_frame
 
@@ -50,7 +50,7 @@ DRIFT_FORECAST_SQL = f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(3)}\nSELECT * FROM
 
 
 def rate_spine_frame(spark: SparkSession, source, as_of=AS_OF, lag: int = 3, state_df=None) -> DataFrame:
-    st = state_df if state_df is not None else state(spark, source)
+    st = state_df if state_df is not None else shared_state(spark, source)
     fc = drift_frame(st, as_of, lag).select("publisher_name", F.col("forecast_date").alias("date"),
                                             F.col("forecast_value").alias("tvv"))
     return rp.rate_spine(fc, st, as_of, lag)
@@ -80,7 +80,7 @@ def backtest_pairs(st: DataFrame, as_of=AS_OF, lag: int = 6, actual_lag: int = 3
 
 
 def naive_forecast_frame(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
-    pairs = backtest_pairs(state(spark, source), as_of)
+    pairs = backtest_pairs(shared_state(spark, source), as_of)
     return ev.forecast_errors(pairs).orderBy(F.col("mae").asc_nulls_last(), "publisher_name")
 
 
@@ -117,7 +117,7 @@ ERROR_SUMMARY_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(6)},\n{BACKTEST_PA
 
 
 def backtest_horizon_errors(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
-    return ev.horizon_errors(backtest_pairs(state(spark, source), as_of))
+    return ev.horizon_errors(backtest_pairs(shared_state(spark, source), as_of))
 
 
 HORIZON_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY}\n"
@@ -128,7 +128,7 @@ HORIZON_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(6)},\n{BACKTEST_P
 
 
 def direct_estimate_baseline(spark: SparkSession, source, as_of=AS_OF, lag: int = 3) -> DataFrame:
-    st = state(spark, source)
+    st = shared_state(spark, source)
     fc = drift_frame(st, as_of, lag).select("publisher_name", F.col("forecast_date").alias("date"),
                                             F.col("forecast_value").alias("forecast_tvv"))
     rows = st.where((F.col("date") >= days_before(as_of, lag)) & (F.col("date") < F.lit(as_date(as_of)))
@@ -147,7 +147,7 @@ WHERE c.date >= DATE '2026-06-28' AND c.date < DATE '2026-07-01' AND c.topsnap_v
 
 def holdout_metrics(spark: SparkSession, source, as_of=AS_OF, lag: int = 6, settle_lag: int = 3) -> DataFrame:
     """The direct estimate on the backtest days, scored against settled revenue."""
-    st = state(spark, source)
+    st = shared_state(spark, source)
     fc = drift_frame(st, as_of, lag).select("publisher_name", F.col("forecast_date").alias("date"),
                                             "forecast_value")
     rows = st.where(lagged_window("date", as_of, settle_lag, lag - settle_lag)
@@ -244,7 +244,7 @@ FROM r"""
 
 
 def baseline_report_frame(spark: SparkSession, source, as_of=AS_OF, excluded=EXCLUDED, lag: int = 3) -> DataFrame:
-    st = state(spark, source)
+    st = shared_state(spark, source)
     spine = rate_spine_frame(spark, source, as_of, lag, state_df=st)
     scored = rp.attach_actuals(spine, enriched_frame(spark, source, st))
     scored = scored.withColumn("predicted_post_snap_revenue_cad", rp.direct_prediction("tvv"))

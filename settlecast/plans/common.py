@@ -33,6 +33,23 @@ def state(spark: SparkSession, source) -> DataFrame:
     return current_state(tables(spark, source).daily_metrics())
 
 
+def shared_state(spark: SparkSession, source, store: Store | None = None) -> DataFrame:
+    """The current state computed once and checkpointed, for jobs that read
+    it several times.
+
+    Column pruning gives each consumer of a lazy state a different
+    aggregate, so Spark could not reuse the shuffle and would scan and
+    aggregate the delivery log once per consumer.  The checkpoint goes to the
+    session's checkpoint folder (one is named under the store only when the
+    session has none) and also cuts the lineage.
+    """
+    if store is None:
+        root = source.root if isinstance(source, Tables) else source
+        store = Store.for_source(spark, root or "frames")
+    store.ensure_checkpoint_dir()
+    return state(spark, source).checkpoint(eager=True)
+
+
 def store_for(spark: SparkSession, source, as_of=None, store: Store | None = None) -> Store:
     if store is not None:
         return store

@@ -12,7 +12,7 @@ from settlecast.operators import deliveries as dl
 from settlecast.operators import metrics as mt
 from settlecast.operators.report import join_key_audit as audit_keys
 from settlecast.plans.common import (
-    CURRENT_STATE_CTE, KNOWN_AT, MATURE_AUDIENCE_SQL, state, store_for, tables,
+    CURRENT_STATE_CTE, KNOWN_AT, MATURE_AUDIENCE_SQL, shared_state, state, store_for, tables,
 )
 
 
@@ -194,8 +194,7 @@ ENRICHED_METRICS_SQL = f"WITH {CURRENT_STATE_CTE}\n{ENRICHED_SQL_BODY}"
 
 def join_key_audit(spark: SparkSession, source, as_of=AS_OF, lag: int = 3) -> DataFrame:
     t = tables(spark, source)
-    raw = t.daily_metrics()
-    return audit_keys(dl.current_state(raw), raw, t.publisher_profile(), t.revenue_share(),
+    return audit_keys(shared_state(spark, source), t.daily_metrics(), t.publisher_profile(), t.revenue_share(),
                       t.exchange_rates(), as_of, lag)
 
 
