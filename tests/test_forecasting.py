@@ -112,3 +112,19 @@ def test_drift_single_point_is_flat(spark):
     out = drift_forecast(current_state(t.daily_metrics()), AS_OF, 3).collect()
     assert [r.forecast_value for r in out] == [7.0, 7.0, 7.0]
     assert F is not None
+
+
+def test_rolling_origin_matches_the_single_backtest_at_its_latest_origin(spark, small):
+    from settlecast.plans import forecasting as fp
+    from settlecast.plans.forecasting import _paired, backtest_forecasts
+
+    rolled = {r.horizon: r for r in fp.rolling_origin_backtest(spark, small, origins=1).collect()}
+    pairs = _paired(spark, small, backtest_forecasts(spark, small), AS_OF)
+    pairs = pairs.withColumn("horizon", F.datediff("forecast_date", F.lit(AS_OF - dt.timedelta(days=6))) + 1)
+    err = F.col("forecast_value") - F.col("actual")
+    single = {r.horizon: r for r in pairs.groupBy("horizon").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae")).collect()}
+    assert set(rolled) == set(single) == {1, 2, 3}
+    for h in (1, 2, 3):
+        assert rolled[h].forecasts == single[h].n
+        assert (rolled[h].mae is None and single[h].mae is None) or abs(rolled[h].mae - single[h].mae) < 1e-9
