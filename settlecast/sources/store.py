@@ -37,9 +37,14 @@ class Store:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str, *parts) -> "Store":
-        """A namespace derived from a source location and run parameters."""
+        """A namespace derived from a source location, the library version
+        (so stored models are only read by the code that wrote them) and run
+        parameters."""
+        from settlecast import __version__
+
         label = os.path.basename(os.path.normpath(source)) if source else "frames"
-        digest = hashlib.sha1("|".join([str(source), *map(str, parts)]).encode()).hexdigest()[:10]
+        key = "|".join([str(source), __version__, *map(str, parts)])
+        digest = hashlib.sha1(key.encode()).hexdigest()[:10]
         return cls(spark, f"{label}_{digest}")
 
     # -- locations -----------------------------------------------------

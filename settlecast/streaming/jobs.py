@@ -3,7 +3,7 @@ has arrived (``availableNow``) and return the resulting table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlecast.functions.rates import AS_OF, days_before
@@ -79,32 +79,36 @@ def _report_sink(spark, source, path: str, as_of, excluded, store):
         spine = rp.rate_spine(fc, changed, as_of, 3)
         actual = mt.enriched(changed, t.publisher_profile(), t.revenue_share(), t.exchange_rates())
         scored = model.transform(rp.attach_actuals(spine, actual))
-        rows = rp.report_rows(scored, as_of, 3, excluded=excluded)
-        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        rows = rp.report_rows(scored, as_of, 3, excluded=excluded).withColumn("_present", F.lit(True))
+        # keys touched by this batch that no longer produce a row leave the report
+        gone = keys.join(rows.select("publisher_name", "date"), ["publisher_name", "date"], "left_anti")
+        tombstones = gone.select(*[F.col(c) if c in ("publisher_name", "date") else F.lit(None).cast(
+            rows.schema[c].dataType).alias(c) for c in rows.columns if c != "_present"],
+            F.lit(False).alias("_present"))
+        rows.unionByName(tombstones).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         changed.unpersist()
     return sink
 
 
 def report_stream_refresh(spark: SparkSession, source, as_of=AS_OF, excluded=(), store=None,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = 1, stream_path: str | None = None) -> DataFrame:
     """The reconciled report kept current from the stream of current-state
     changes: each batch recomputes report rows only for the publisher-days it
-    touched, scored with the stored forecaster and model_1.  Reading takes,
-    per publisher-day, the rows of the latest batch that touched it."""
+    touched, scored with the stored forecaster and model_1, and marks touched
+    days that no longer belong to the report.  Reading takes, per
+    publisher-day, the rows of the latest batch that touched it."""
     as_of = as_date(as_of)
     st, table, checkpoint = _paths(spark, source, "report_refresh", as_of, store)
-    stream = latest_per_key(delivery_stream(spark, tables(spark, source).path("daily_metrics"),
-                                            max_files_per_trigger))
+    path = stream_path or tables(spark, source).path("daily_metrics")
+    stream = latest_per_key(delivery_stream(spark, path, max_files_per_trigger))
     query = (stream.writeStream.outputMode("update")
              .foreachBatch(_report_sink(spark, source, table, as_of, excluded, st))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     log = spark.read.parquet(table)
-    from pyspark.sql import Window
     newest = F.max("batch_id").over(Window.partitionBy("publisher_name", "date"))
-    return (log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
-            .drop("_newest", "batch_id").orderBy(F.col("date").desc(), "publisher_name"))
-
+    return (log.withColumn("_newest", newest).where((F.col("batch_id") == F.col("_newest")) & F.col("_present"))
+            .drop("_newest", "batch_id", "_present").orderBy(F.col("date").desc(), "publisher_name"))
 
 
 # The upserted table equals the batch latest-delivery state.

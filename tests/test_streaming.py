@@ -40,3 +40,25 @@ def test_stream_upsert_matches_batch_state_across_restarts(spark, small):
     # a second restart with nothing new changes nothing
     start_upsert(spark, landing, table, checkpoint).awaitTermination()
     assert canon([tuple(r) for r in read_current(spark, table).collect()]) == want
+
+
+def test_streamed_report_equals_the_batch_report(spark, small):
+    from settlecast.plans.reporting import revenue_report_frame
+    from settlecast.sources.store import Store
+    from settlecast.streaming.jobs import report_stream_refresh
+
+    raw, parts = _batches(spark, small, parts=3)
+    scratch = tempfile.mkdtemp(prefix="report-stream-test-")
+    landing = os.path.join(scratch, "landing")
+    for i, part in enumerate(parts):
+        part.write.parquet(os.path.join(scratch, "staging", str(i)))
+    os.makedirs(landing)
+    for i in range(len(parts)):
+        folder = os.path.join(scratch, "staging", str(i))
+        for f in sorted(os.listdir(folder)):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(folder, f), os.path.join(landing, f"{i}-{f}"))
+    store = Store(spark, "report_stream_test")
+    streamed = report_stream_refresh(spark, small, store=store, stream_path=landing, max_files_per_trigger=2)
+    batch = revenue_report_frame(spark, small, store=store)
+    assert canon([tuple(r) for r in streamed.collect()]) == canon([tuple(r) for r in batch.collect()])
