@@ -94,3 +94,12 @@ SELECT publisher_name, date, tvv,
        CASE WHEN abs(tvv - med) > CAST(3 AS DOUBLE) * CAST(1.4826 AS DOUBLE) * mad THEN med ELSE tvv END AS tvv_clean,
        coalesce(abs(tvv - med) > CAST(3 AS DOUBLE) * CAST(1.4826 AS DOUBLE) * mad, FALSE) AS replaced
 FROM d"""
+
+
+def rate_level_shifts(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
+    """The lasting level shifts the forecaster corrects: one row per detected
+    step with its size and the rates around it, for review."""
+    steps = step_adjustment(spark, source, as_of)
+    return (steps.where(F.col("step_change") != 0)
+            .select("publisher_name", "date", "step_change", "tvv", "tvv_adjusted")
+            .orderBy(F.abs("step_change").desc(), "publisher_name", "date"))
