@@ -6,8 +6,9 @@ with the greatest ``loaded_at`` in the state store, so an older or equal
 delivery arriving late changes nothing and the result does not depend on
 arrival order or batching.  In update mode each micro-batch emits the current
 rows of the keys it touched; the sink writes them under ``batch_id=<id>``,
-replacing that folder if the batch is replayed after a failure.  The table is
-read back as the latest row per key across batches.
+replacing that folder if the batch is replayed after a failure, and every few
+batches a snapshot of the whole state.  The table is read back as the latest
+row per key over the newest snapshot and the batches after it.
 """
 
 from __future__ import annotations
@@ -40,29 +41,63 @@ def latest_per_key(deliveries: DataFrame) -> DataFrame:
         *[F.max_by(c, "loaded_at").alias(c) for c in VALUE_COLUMNS], F.max("loaded_at").alias("loaded_at"))
 
 
-def write_batch(path: str):
+SNAPSHOTS = "_snapshots"   # hidden from readers of the batch folders
+
+
+def _children(spark, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath().toString() + "/_SUCCESS"))]
+
+
+def latest_snapshot(spark, table_path: str) -> int | None:
+    ids = [int(n.split("=", 1)[1]) for n in _children(spark, f"{table_path}/{SNAPSHOTS}") if n.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def write_batch(path: str, compact_every: int = 20):
+    """The sink: the batch's current rows under ``batch_id=<id>``, replaced if
+    the batch is replayed; every ``compact_every`` batches also a snapshot of
+    the whole state, so readers only merge the batches written since."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.select(*METRIC_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            read_current(spark, path, upto=batch_id).write.mode("overwrite").parquet(
+                f"{path}/{SNAPSHOTS}/upto={batch_id}")
     return sink
 
 
 def start_upsert(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None,
-                 processing_time: str | None = None):
+                 processing_time: str | None = None, compact_every: int = 20):
     """Start the upsert query; with ``available_now`` it processes everything
     present and stops."""
     stream = latest_per_key(delivery_stream(spark, source_path, max_files_per_trigger))
-    writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch(table_path))
+    writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch(table_path, compact_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-state table: for each key the row with the latest delivery
-    across all written batches."""
-    log = spark.read.schema(DAILY_METRICS_SCHEMA).parquet(table_path)
-    return log.groupBy(*KEY).agg(
+def read_current(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame:
+    """The current-state table: for each key the row with the latest delivery,
+    from the newest snapshot plus the batches written after it."""
+    log = spark.read.parquet(table_path)
+    snap = latest_snapshot(spark, table_path)
+    if snap is not None and upto is not None and snap > upto:
+        snap = None
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    parts = log.select(*METRIC_COLUMNS)
+    if snap is not None:
+        parts = (log.where(F.col("batch_id") > snap).select(*METRIC_COLUMNS)
+                 .unionByName(spark.read.schema(DAILY_METRICS_SCHEMA).parquet(f"{table_path}/{SNAPSHOTS}/upto={snap}")))
+    return parts.groupBy(*KEY).agg(
         *[F.max_by(c, "loaded_at").alias(c) for c in VALUE_COLUMNS],
         F.max("loaded_at").alias("loaded_at")).select(*METRIC_COLUMNS)

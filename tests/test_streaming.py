@@ -31,9 +31,11 @@ def test_stream_upsert_matches_batch_state_across_restarts(spark, small):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(staging, str(i), f), os.path.join(landing, f"part-{i}.parquet"))
         if i == 1:
-            start_upsert(spark, landing, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+            start_upsert(spark, landing, table, checkpoint, max_files_per_trigger=1,
+                         compact_every=2).awaitTermination()
     # restart: resumes after the files already applied
-    start_upsert(spark, landing, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    start_upsert(spark, landing, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(table, "_snapshots"))
     got = canon([tuple(r) for r in read_current(spark, table).collect()])
     want = canon([tuple(r) for r in current_state(raw).collect()])
     assert got == want
