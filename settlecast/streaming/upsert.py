@@ -13,8 +13,6 @@ row per key over the newest snapshot and the batches after it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +28,19 @@ def delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(DAILY_METRICS_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         path = path + "*"
     return reader.load(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any Hadoop-compatible storage."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def latest_per_key(deliveries: DataFrame) -> DataFrame:
     """The stateful part: per key, the columns of the latest delivery."""
     return deliveries.groupBy(*KEY).agg(
