@@ -128,3 +128,21 @@ def test_rolling_origin_matches_the_single_backtest_at_its_latest_origin(spark,
     for h in (1, 2, 3):
         assert rolled[h].forecasts == single[h].n
         assert (rolled[h].mae is None and single[h].mae is None) or abs(rolled[h].mae - single[h].mae) < 1e-9
+
+
+def test_seasonal_component_is_restored_in_forecasts(spark):
+    from settlecast.plans import forecasting as fp
+    from settlecast.sources.store import Store
+
+    pattern = [1.5, -0.5, -0.5, -0.5, 0.0, 0.0, 0.0]
+    rng = np.random.default_rng(2)
+    values = [3 + pattern[(START + dt.timedelta(days=i)).toordinal() % 7] + 0.01 * rng.normal() for i in range(120)]
+    t = tables_from(spark, series_rows("weekly", START, values))
+    store = Store(spark, "seasonal_test")
+    out = fp.tvv_forecaster_refit(spark, t, AS_OF, store=store, seasonal_period=7).orderBy("forecast_timestamp").collect()
+    assert len(out) == 3
+    for r in out:
+        day = r.forecast_timestamp.date()
+        expected = 3 + pattern[day.toordinal() % 7]
+        assert abs(r.forecast_value - expected) < 0.2, (day, r.forecast_value, expected)
+        assert r.lower <= r.forecast_value <= r.upper
