@@ -108,6 +108,23 @@ class Tables:
         self.frames = dict(frames or {})
         self.fmt = fmt
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, url: str, queries: dict[str, str] | None = None,
+                      properties: dict | None = None, partitioning: dict[str, dict] | None = None) -> "Tables":
+        """The four inputs read from a database over JDBC.
+
+        ``queries`` maps a table name to the SQL that produces it (by default
+        ``SELECT <declared columns> FROM <name>``); ``partitioning`` maps a
+        name to ``external_query`` partition options for a parallel read.
+        """
+        frames = {}
+        for name, schema in SCHEMAS.items():
+            sql = (queries or {}).get(name) or f"SELECT {', '.join(schema.fieldNames())} FROM {name}"
+            df = external_query(spark, url, sql, properties, **(partitioning or {}).get(name, {}))
+            frames[name] = df.select(*[df[c].cast(f.dataType).alias(c) for c, f in
+                                       zip(schema.fieldNames(), schema.fields)])
+        return cls(spark, frames=frames)
+
     def path(self, name: str) -> str:
         if self.root is None:
             raise ValueError(f"no folder given for table {name}")

@@ -47,3 +47,21 @@ def test_store_replaces_tables_whole_and_publishes(spark):
     other = spark.newSession()
     assert other.table(store.table_name("report")).count() == 5
     assert store.exists("tables", "t") and not store.exists("tables", "missing")
+
+
+def test_tables_from_a_database_feed_the_jobs(spark, small):
+    from settlecast.operators.deliveries import current_state
+    from tests.oracle import canon
+
+    # an in-process Derby database: no server and no port
+    url = "jdbc:derby:memory:settlecast_tables;create=true"
+    files = Tables(spark, small)
+    for name in ("daily_metrics", "publisher_profile", "revenue_share", "exchange_rates"):
+        files.table(name).write.format("jdbc").option("url", url).option("dbtable", name).mode("overwrite").save()
+    quoted = {name: "SELECT " + ", ".join(f'"{c}" AS "{c}"' for c in files.table(name).columns) + f" FROM {name}"
+              for name in ("daily_metrics", "publisher_profile", "revenue_share", "exchange_rates")}
+    db = Tables.from_database(spark, url, queries=quoted)
+    a = canon([tuple(r) for r in current_state(db.daily_metrics()).collect()])
+    b = canon([tuple(r) for r in current_state(files.daily_metrics()).collect()])
+    assert a == b
+    assert db.exchange_rates().count() == files.exchange_rates().count()
