@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from settlecast.functions.rates import AS_OF, days_before
 from settlecast.operators.deliveries import METRIC_COLUMNS
 from settlecast.plans.common import as_date, store_for, tables
-from settlecast.streaming.upsert import delivery_stream, latest_per_key, read_current, start_upsert
+from settlecast.streaming.upsert import (
+    delivery_stream, latest_per_key, log_rows, maybe_snapshot, read_current, start_upsert,
+)
 
 
 def _paths(spark, source, name, as_of=AS_OF, store=None):
@@ -28,7 +30,17 @@ def metrics_stream_upsert(spark: SparkSession, source, as_of=AS_OF, store=None,
     return read_current(spark, table)
 
 
-def _overdue_sink(path: str, as_of, lag: int):
+WATCH_COLUMNS = ["revenue_cad", "overdue", "days_overdue"]
+
+
+def _latest_watch(rows: DataFrame) -> DataFrame:
+    order = F.struct("loaded_at", "batch_id")
+    return rows.groupBy("publisher_name", "date").agg(
+        *[F.max_by(c, order).alias(c) for c in WATCH_COLUMNS], F.max("loaded_at").alias("loaded_at"),
+        F.max("batch_id").alias("batch_id"))
+
+
+def _overdue_sink(path: str, as_of, lag: int, compact_every: int = 20):
     origin = days_before(as_of, lag)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -38,30 +50,34 @@ def _overdue_sink(path: str, as_of, lag: int):
             ((F.col("date") < origin) & unsettled).alias("overdue"),
             F.datediff(origin, F.col("date")).cast("int").alias("days_overdue"))
         flagged.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        maybe_snapshot(batch.sparkSession, path, batch_id, compact_every, _latest_watch)
     return sink
 
 
 def overdue_settlement_watch(spark: SparkSession, source, as_of=AS_OF, lag: int = 3, store=None,
-                             max_files_per_trigger: int | None = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = 1, compact_every: int = 20,
+                             stream_path: str | None = None) -> DataFrame:
     """Publisher-days past the settlement lag whose latest delivery is still
     unsettled, maintained as deliveries stream in.  Each batch records the
     touched keys with their overdue flag; a key is on the list when its latest
     record is flagged, so it leaves once settled and returns if reset."""
     as_of = as_date(as_of)
     _, table, checkpoint = _paths(spark, source, f"overdue_watch_{lag}", as_of, store)
-    stream = latest_per_key(delivery_stream(spark, tables(spark, source).path("daily_metrics"),
-                                            max_files_per_trigger))
-    query = (stream.writeStream.outputMode("update").foreachBatch(_overdue_sink(table, as_of, lag))
+    path = stream_path or tables(spark, source).path("daily_metrics")
+    stream = latest_per_key(delivery_stream(spark, path, max_files_per_trigger))
+    query = (stream.writeStream.outputMode("update").foreachBatch(_overdue_sink(table, as_of, lag, compact_every))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    log = spark.read.parquet(table)
-    cols = ["revenue_cad", "overdue", "days_overdue"]
-    latest = log.groupBy("publisher_name", "date").agg(
-        *[F.max_by(c, F.struct("loaded_at", "batch_id")).alias(c) for c in cols], F.max("loaded_at").alias("loaded_at"))
+    latest = _latest_watch(log_rows(spark, table))
     return latest.where("overdue").select("publisher_name", "date", "revenue_cad", "loaded_at", "days_overdue")
 
 
-def _report_sink(spark, source, path: str, as_of, excluded, store):
+def _newest_report_rows(rows: DataFrame) -> DataFrame:
+    newest = F.max("batch_id").over(Window.partitionBy("publisher_name", "date"))
+    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
+
+
+def _report_sink(spark, source, path: str, as_of, excluded, store, compact_every: int = 20):
     from settlecast.operators import metrics as mt
     from settlecast.operators import report as rp
     from settlecast.plans.forecasting import production_forecasts
@@ -87,11 +103,13 @@ def _report_sink(spark, source, path: str, as_of, excluded, store):
             F.lit(False).alias("_present"))
         rows.unionByName(tombstones).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         changed.unpersist()
+        maybe_snapshot(spark, path, batch_id, compact_every, _newest_report_rows)
     return sink
 
 
 def report_stream_refresh(spark: SparkSession, source, as_of=AS_OF, excluded=(), store=None,
-                          max_files_per_trigger: int | None = 1, stream_path: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = 1, stream_path: str | None = None,
+                          compact_every: int = 20) -> DataFrame:
     """The reconciled report kept current from the stream of current-state
     changes: each batch recomputes report rows only for the publisher-days it
     touched, scored with the stored forecaster and model_1, and marks touched
@@ -102,13 +120,12 @@ def report_stream_refresh(spark: SparkSession, source, as_of=AS_OF, excluded=(),
     path = stream_path or tables(spark, source).path("daily_metrics")
     stream = latest_per_key(delivery_stream(spark, path, max_files_per_trigger))
     query = (stream.writeStream.outputMode("update")
-             .foreachBatch(_report_sink(spark, source, table, as_of, excluded, st))
+             .foreachBatch(_report_sink(spark, source, table, as_of, excluded, st, compact_every))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    log = spark.read.parquet(table)
-    newest = F.max("batch_id").over(Window.partitionBy("publisher_name", "date"))
-    return (log.withColumn("_newest", newest).where((F.col("batch_id") == F.col("_newest")) & F.col("_present"))
-            .drop("_newest", "batch_id", "_present").orderBy(F.col("date").desc(), "publisher_name"))
+    rows = _newest_report_rows(log_rows(spark, table))
+    return (rows.where(F.col("_present")).drop("batch_id", "_present")
+            .orderBy(F.col("date").desc(), "publisher_name"))
 
 
 # The upserted table equals the batch latest-delivery state.

@@ -65,16 +65,40 @@ def latest_snapshot(spark, table_path: str) -> int | None:
     return max(ids) if ids else None
 
 
+def log_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """The rows of a batch log with their ``batch_id``: the newest snapshot
+    (at or before ``upto``) plus the batches written after it."""
+    log = spark.read.parquet(path)
+    snap = latest_snapshot(spark, path)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+        if snap is not None and snap > upto:
+            snap = None
+    if snap is None:
+        return log
+    return log.where(F.col("batch_id") > snap).unionByName(spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={snap}"))
+
+
+def maybe_snapshot(spark: SparkSession, path: str, batch_id: int, every: int, reduce) -> None:
+    """Every ``every`` batches, write ``reduce`` of the log so far as a snapshot."""
+    if every and batch_id > 0 and batch_id % every == 0:
+        reduce(log_rows(spark, path, upto=batch_id)).write.mode("overwrite").parquet(
+            f"{path}/{SNAPSHOTS}/upto={batch_id}")
+
+
+def _latest_state(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(
+        *[F.max_by(c, F.struct("loaded_at", "batch_id")).alias(c) for c in VALUE_COLUMNS],
+        F.max("loaded_at").alias("loaded_at"), F.max("batch_id").alias("batch_id"))
+
+
 def write_batch(path: str, compact_every: int = 20):
     """The sink: the batch's current rows under ``batch_id=<id>``, replaced if
     the batch is replayed; every ``compact_every`` batches also a snapshot of
     the whole state, so readers only merge the batches written since."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.select(*METRIC_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            spark = batch.sparkSession
-            read_current(spark, path, upto=batch_id).write.mode("overwrite").parquet(
-                f"{path}/{SNAPSHOTS}/upto={batch_id}")
+        maybe_snapshot(batch.sparkSession, path, batch_id, compact_every, _latest_state)
     return sink
 
 
@@ -91,19 +115,7 @@ def start_upsert(spark: SparkSession, source_path: str, table_path: str, checkpo
     return writer.start()
 
 
-def read_current(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame:
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-state table: for each key the row with the latest delivery,
     from the newest snapshot plus the batches written after it."""
-    log = spark.read.parquet(table_path)
-    snap = latest_snapshot(spark, table_path)
-    if snap is not None and upto is not None and snap > upto:
-        snap = None
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
-    parts = log.select(*METRIC_COLUMNS)
-    if snap is not None:
-        parts = (log.where(F.col("batch_id") > snap).select(*METRIC_COLUMNS)
-                 .unionByName(spark.read.schema(DAILY_METRICS_SCHEMA).parquet(f"{table_path}/{SNAPSHOTS}/upto={snap}")))
-    return parts.groupBy(*KEY).agg(
-        *[F.max_by(c, "loaded_at").alias(c) for c in VALUE_COLUMNS],
-        F.max("loaded_at").alias("loaded_at")).select(*METRIC_COLUMNS)
+    return _latest_state(log_rows(spark, table_path)).select(*METRIC_COLUMNS)

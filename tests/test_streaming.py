@@ -61,6 +61,28 @@ def test_streamed_report_equals_the_batch_report(spark, small):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(folder, f), os.path.join(landing, f"{i}-{f}"))
     store = Store(spark, "report_stream_test")
-    streamed = report_stream_refresh(spark, small, store=store, stream_path=landing, max_files_per_trigger=2)
+    streamed = report_stream_refresh(spark, small, store=store, stream_path=landing, max_files_per_trigger=1,
+                                     compact_every=1)
     batch = revenue_report_frame(spark, small, store=store)
     assert canon([tuple(r) for r in streamed.collect()]) == canon([tuple(r) for r in batch.collect()])
+
+
+def test_watch_list_follows_settlements_across_batches(spark, small):
+    from settlecast.plans import ingest
+    from settlecast.sources.store import Store
+    from settlecast.streaming.jobs import overdue_settlement_watch
+
+    raw, parts = _batches(spark, small, parts=3)
+    scratch = tempfile.mkdtemp(prefix="watch-stream-test-")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, part in enumerate(parts):
+        folder = os.path.join(scratch, "staging", str(i))
+        part.coalesce(1).write.parquet(folder)
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(folder, f), os.path.join(landing, f"{i}.parquet"))
+    got = overdue_settlement_watch(spark, small, store=Store(spark, "watch_test"), stream_path=landing,
+                                   compact_every=1)
+    want = ingest.overdue_settlement_rows(current_state(raw))
+    assert canon([tuple(r) for r in got.collect()]) == canon([tuple(r) for r in want.collect()])
