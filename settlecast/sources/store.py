@@ -89,8 +89,11 @@ class Store:
         stored = self.replace_table(df, name)
         table = self.table_name(name)
         location = self.path("tables", name)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-        self.spark.catalog.createTable(table, path=location, source="parquet")
+        if self.spark.catalog.tableExists(table):
+            # same location, new files: readers see the new rows after a refresh
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.catalog.createTable(table, path=location, source="parquet")
         stored.createOrReplaceTempView(name)
         return self.spark.table(table)
 

@@ -46,6 +46,8 @@ def test_store_replaces_tables_whole_and_publishes(spark):
     assert published.count() == 5
     other = spark.newSession()
     assert other.table(store.table_name("report")).count() == 5
+    store.publish(first.where("x < 3"), "report")
+    assert spark.newSession().table(store.table_name("report")).count() == 3
     assert store.exists("tables", "t") and not store.exists("tables", "missing")
 
 
