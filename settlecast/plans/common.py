@@ -44,8 +44,7 @@ def shared_state(spark: SparkSession, source, store: Store | None = None) -> Dat
     session has none) and also cuts the lineage.
     """
     if store is None:
-        root = source.root if isinstance(source, Tables) else source
-        store = Store.for_source(spark, root or "frames")
+        store = Store.for_source(spark, source.name if isinstance(source, Tables) else source)
     store.ensure_checkpoint_dir()
     return state(spark, source).checkpoint(eager=True)
 
@@ -53,8 +52,8 @@ def shared_state(spark: SparkSession, source, store: Store | None = None) -> Dat
 def store_for(spark: SparkSession, source, as_of=None, store: Store | None = None) -> Store:
     if store is not None:
         return store
-    root = source.root if isinstance(source, Tables) else source
-    return Store.for_source(spark, root or "frames", as_date(as_of).isoformat())
+    label = source.name if isinstance(source, Tables) else source
+    return Store.for_source(spark, label, as_date(as_of).isoformat())
 
 
 # The current state written for DuckDB: one row per key, the latest delivery.

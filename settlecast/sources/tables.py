@@ -102,11 +102,13 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, fmt: str = "parquet"):
+                 frames: dict[str, DataFrame] | None = None, fmt: str = "parquet", name: str | None = None):
         self.spark = spark
         self.root = root
         self.frames = dict(frames or {})
         self.fmt = fmt
+        # identifies the source when there is no folder (store namespaces use it)
+        self.name = name or root or "frames"
 
     @classmethod
     def from_database(cls, spark: SparkSession, url: str, queries: dict[str, str] | None = None,
@@ -123,7 +125,7 @@ class Tables:
             df = external_query(spark, url, sql, properties, **(partitioning or {}).get(name, {}))
             frames[name] = df.select(*[df[c].cast(f.dataType).alias(c) for c, f in
                                        zip(schema.fieldNames(), schema.fields)])
-        return cls(spark, frames=frames)
+        return cls(spark, frames=frames, name=url)
 
     def path(self, name: str) -> str:
         if self.root is None:
