@@ -13,6 +13,7 @@ from settlecast.sources.tables import (
 def test_declared_read_rejects_a_retyped_column(spark, small):
     good = read_declared(spark, os.path.join(small, "daily_metrics.parquet"), DAILY_METRICS_SCHEMA)
     assert good.schema.fieldNames() == DAILY_METRICS_SCHEMA.fieldNames()
+    # a deliberately retyped copy, made up for the test
     bad_path = os.path.join(tempfile.mkdtemp(prefix="schema-test-"), "bad")
     good.withColumn("topsnap_views", F.col("topsnap_views").cast("string")).limit(5).write.parquet(bad_path)
     with pytest.raises(SchemaMismatch):
