@@ -55,7 +55,8 @@ def texts_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a mix in which sources weigh as the square root of their size."""
-    return mixing.mixed(_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("text")
+    docs = _table(spark, folder, "documents").select("doc_id", "source", F.length("text").alias("chars"))
+    return mixing.mixed(docs, size_col="chars")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from settlecast.llm.common import small_table
 BLOCK_CHARS = 50_000
 PERIOD = 1_000
 MAX_SOURCES = 10_000      # bounds the schedule, which is broadcast
-CHUNK_ROWS = 50_000       # rows of a source that one running sum covers
+CHUNK_ROWS = 10_000       # rows of a source that one running sum covers
 
 
 def tempered_parts(sizes: dict[str, int], exponent: float = 0.5, period: int = PERIOD) -> dict[str, int]:
@@ -56,13 +56,14 @@ def slot_schedule(parts: dict[str, int]) -> list[tuple[int, str, int, int, int]]
 
 
 def mixed(docs: DataFrame, parts: dict[str, int] | None = None, id_col: str = "doc_id", source_col: str = "source",
-          text_col: str = "text", block_chars: int = BLOCK_CHARS, prefix: str = "mix_") -> DataFrame:
+          text_col: str = "text", size_col: str | None = None, block_chars: int = BLOCK_CHARS, prefix: str = "mix_") -> DataFrame:
     """``docs`` with its place in the mix: ``mix_slot``, ``mix_order`` within the
     slot, ``mix_block``, ``mix_release``, ``mix_deadline`` and ``mix_balanced``.
 
     ``parts`` gives the slots per period of each source; without it they follow
     the square root of the sources' sizes.  A source that ``parts`` leaves out
-    is an error.  A null source counts as ``''``; null and empty texts take one
+    is an error.  Sizes are the texts' lengths, or ``size_col`` where given, so
+    that texts need not travel.  A null source counts as ``''``; null and empty texts take one
     character.  A text longer than a block takes the following blocks' slots
     too.  Repeated rows are placed one after the other.  Columns of ``docs``
     that carry one of the new names are replaced."""
@@ -70,7 +71,8 @@ def mixed(docs: DataFrame, parts: dict[str, int] | None = None, id_col: str = "d
     names = [prefix + n for n in ("slot", "order", "block", "release", "deadline", "balanced")]
     docs = docs.drop(*names)
     source = F.coalesce(F.col(source_col), F.lit(""))
-    size = F.greatest(F.length(F.coalesce(F.col(text_col), F.lit(""))), F.lit(1)).cast("long")
+    size = F.col(size_col) if size_col else F.length(text_col)
+    size = F.greatest(F.coalesce(size, F.lit(0)), F.lit(1)).cast("long")
     totals = (docs.groupBy(source.alias("source")).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
               .limit(MAX_SOURCES + 1).collect())
     if len(totals) > MAX_SOURCES:
