@@ -61,7 +61,7 @@ def reconcile(df: DataFrame, as_of=AS_OF, lag: int = 3, grace: int = 7, excluded
 def report_rows(scored: DataFrame, as_of=AS_OF, lag: int = 3, grace: int = 7, excluded=(),
                 prediction: str = "predicted_post_snap_revenue_cad") -> DataFrame:
     """The published report from scored spine rows (spine tvv, joined actuals
-    and a prediction), newest day first."""
+    and a prediction)."""
     base = scored.select(
         "publisher_name", "date", F.col(LABEL).alias("actual_ps_revenue_cad"),
         F.col(prediction).alias("predicted_post_snap_revenue_cad"),
@@ -69,7 +69,7 @@ def report_rows(scored: DataFrame, as_of=AS_OF, lag: int = 3, grace: int = 7, ex
         "topsnap_views", F.col("tvv").alias("predicted_tvv"))
     out = reconcile(base, as_of, lag, grace, excluded)
     out = out.withColumn("actual_tvv", plain_rate("actual_ps_revenue_cad"))
-    return out.select(*REPORT_COLUMNS).orderBy(F.col("date").desc(), F.col("publisher_name"))
+    return out.select(*REPORT_COLUMNS)
 
 
 def direct_prediction(rate="tvv", views="topsnap_views", per: int = PER_VIEWS):

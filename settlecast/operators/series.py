@@ -28,24 +28,14 @@ def grid_fill(series: DataFrame, value: str = "tvv", id_col: str = SERIES) -> Da
     days before and after, weighted by day distance (``filled`` true).  The
     input holds at most one row per series and day, as the current state does.
     """
-    valid = series.where(F.col(value).isNotNull()).select(id_col, "date", F.col(value).alias("_v"))
-    bounds = valid.groupBy(id_col).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    grid = bounds.select(id_col, F.explode(F.sequence("_first", "_last")).alias("date"))
-    joined = grid.join(valid, [id_col, "date"], "left")
-    before = _ordered(id_col).rowsBetween(Window.unboundedPreceding, 0)
-    after = _ordered(id_col).rowsBetween(0, Window.unboundedFollowing)
-    valid_day = F.when(F.col("_v").isNotNull(), F.col("date"))
-    joined = (joined
-              .withColumn("_pd", F.last(valid_day, ignorenulls=True).over(before))
-              .withColumn("_pv", F.last("_v", ignorenulls=True).over(before))
-              .withColumn("_nd", F.first(valid_day, ignorenulls=True).over(after))
-              .withColumn("_nv", F.first("_v", ignorenulls=True).over(after)))
-    gap = F.datediff("_nd", "_pd")
-    interpolated = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * F.datediff("date", "_pd") / gap
-    return joined.select(
-        id_col, "date",
-        F.when(F.col("_v").isNotNull(), F.col("_v")).otherwise(interpolated).alias(value),
-        F.col("_v").isNull().alias("filled"))
+    valid = series.where(F.col(value).isNotNull()).select(id_col, F.col("date").alias("_pd"), F.col(value).alias("_pv"))
+    w = Window.partitionBy(id_col).orderBy("_pd")
+    spans = valid.withColumn("_nd", F.lead("_pd").over(w)).withColumn("_nv", F.lead("_pv").over(w))
+    last = F.coalesce(F.date_sub("_nd", 1), F.col("_pd"))
+    days = spans.select("*", F.explode(F.sequence("_pd", last)).alias("date"))
+    filled = F.col("date") > F.col("_pd")
+    line = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * F.datediff("date", "_pd") / F.datediff("_nd", "_pd")
+    return days.select(id_col, "date", F.when(filled, line).otherwise(F.col("_pv")).alias(value), filled.alias("filled"))
 
 
 def cap_history(series: DataFrame, n: int = 90, id_col: str = SERIES) -> DataFrame:
@@ -84,32 +74,39 @@ def adjust_steps(series: DataFrame, value: str = "tvv", span: int = 7, sigmas: f
     """Detect lasting level shifts and move older points to the latest level.
 
     At each day the mean of the ``span`` rows before it is compared with the
-    mean of the ``span`` rows from it on.  A day is a step when the jump is
-    the largest within ``span`` rows either side and exceeds ``sigmas``
-    standard errors of a difference of two such means, the noise level being
-    estimated robustly from day-to-day changes.  ``step_change`` holds the
-    jump on step days; every earlier point is shifted by the sum of the jumps
-    after it, so the series ends at its latest level.
+    mean of the ``span`` rows from it on, less what the local trend (the mean
+    change of the other days around) explains.  A day is a step when that jump is the largest
+    within ``span`` rows either side and exceeds ``sigmas`` standard errors of
+    a difference of two such means, and when the change on the day itself
+    stands out from normal daily changes.  So a steady trend has no steps.
+    ``step_change`` holds the jump on step days; every earlier point is shifted
+    by the sum of the jumps after it, so the series ends at its latest level.
     """
     w = _ordered(id_col)
-    before = w.rowsBetween(-span, -1)
-    after = w.rowsBetween(0, span - 1)
+    near = w.rowsBetween(-span, span)
     whole = Window.partitionBy(id_col)
     out = (series
-           .withColumn("_b", F.avg(value).over(before)).withColumn("_nb", F.count(value).over(before))
-           .withColumn("_a", F.avg(value).over(after)).withColumn("_na", F.count(value).over(after))
-           .withColumn("_diff", F.abs(F.col(value) - F.lag(value).over(w))))
-    out = out.withColumn("_noise", F.percentile("_diff", 0.5).over(whole) * F.lit(MAD_SCALE / 2 ** 0.5))
+           .withColumn("_b", F.avg(value).over(w.rowsBetween(-span, -1)))
+           .withColumn("_nb", F.count(value).over(w.rowsBetween(-span, -1)))
+           .withColumn("_a", F.avg(value).over(w.rowsBetween(0, span - 1)))
+           .withColumn("_na", F.count(value).over(w.rowsBetween(0, span - 1)))
+           .withColumn("_change", F.col(value) - F.lag(value).over(w)))
+    others = F.count("_change").over(near) - 1
+    out = out.withColumn("_slope", F.when(others > 0, (F.sum("_change").over(near) - F.col("_change")) / others))
+    out = out.withColumn("_own", F.abs(F.col("_change") - F.col("_slope")))
+    out = out.withColumn("_noise", F.percentile("_own", 0.5).over(whole) * F.lit(MAD_SCALE))
     full = (F.col("_nb") == span) & (F.col("_na") == span)
-    out = out.withColumn("_jump", F.when(full, F.col("_a") - F.col("_b")))
-    out = out.withColumn("_peak", F.max(F.abs("_jump")).over(w.rowsBetween(-span, span)))
-    threshold = F.lit(sigmas) * F.col("_noise") * F.lit((2.0 / span) ** 0.5)
-    is_step = full & (F.abs("_jump") == F.col("_peak")) & (F.abs("_jump") > threshold)
+    out = out.withColumn("_jump", F.when(full, F.col("_a") - F.col("_b") - span * F.col("_slope")))
+    rounding = F.lit(1e-9) * F.greatest(F.abs("_a"), F.abs("_b"))
+    threshold = F.lit(sigmas / span ** 0.5) * F.col("_noise") + rounding
+    stands_out = F.col("_own") > F.lit(3.0) * F.col("_noise") + rounding
+    out = out.withColumn("_size", F.when(stands_out, F.abs("_jump")))
+    is_step = (F.col("_size") == F.max("_size").over(near)) & (F.col("_size") > threshold)
     out = out.withColumn("step_change", F.when(is_step, F.col("_jump")).otherwise(F.lit(0.0)))
     later = w.rowsBetween(1, Window.unboundedFollowing)
     shift = F.coalesce(F.sum("step_change").over(later), F.lit(0.0))
     return (out.withColumn(f"{value}_adjusted", F.col(value) + shift)
-            .drop("_b", "_nb", "_a", "_na", "_diff", "_noise", "_jump", "_peak"))
+            .drop("_b", "_nb", "_a", "_na", "_change", "_slope", "_own", "_noise", "_jump", "_size"))
 
 
 def smooth_trend(series: DataFrame, value: str = "tvv", id_col: str = SERIES) -> DataFrame:

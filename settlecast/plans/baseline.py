@@ -252,7 +252,8 @@ def baseline_report_frame(spark: SparkSession, source, as_of=AS_OF, excluded=EXC
 
 
 def baseline_revenue_report(spark: SparkSession, source, as_of=AS_OF, excluded=EXCLUDED) -> DataFrame:
-    return baseline_report_frame(spark, source, as_of, excluded)
+    report = baseline_report_frame(spark, source, as_of, excluded)
+    return report.orderBy(F.col("date").desc(), "publisher_name")
 
 
 BASELINE_REPORT_SQL_BODY = f"""e AS ({ENRICHED_SQL_BODY}),

@@ -53,7 +53,7 @@ def store_for(spark: SparkSession, source, as_of=None, store: Store | None = Non
     if store is not None:
         return store
     label = source.name if isinstance(source, Tables) else source
-    return Store.for_source(spark, label, as_date(as_of).isoformat())
+    return Store.for_source(spark, label)
 
 
 # The current state written for DuckDB: one row per key, the latest delivery.

@@ -43,12 +43,16 @@ def step_adjustment(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
     return sr.adjust_steps(cleaned).select("publisher_name", "date", "tvv", "step_change", "tvv_adjusted")
 
 
-def seasonal_adjustment(spark: SparkSession, source, as_of=AS_OF, period: int = 91,
-                        days: int = 730) -> DataFrame:
-    """The optional quarterly variant: a 91-day additive component estimated
-    over the whole history, since two full cycles exceed the 90-day cap."""
-    series = gridded(spark, source, as_of, 3, days)
-    return sr.seasonal_adjust(series, period).select("publisher_name", "date", "tvv", "seasonal", "tvv_adjusted")
+def seasonal_adjustment(spark: SparkSession, source, as_of=AS_OF, period: int | None = None,
+                        days: int = 36_500) -> DataFrame:
+    """Each rate less its seasonal component, and the rate restored from both.
+
+    Off unless ``period`` is given: then the component is 0.  A quarter is 91
+    days; it is estimated over the whole history, since two full cycles exceed
+    the 90-day cap."""
+    adjusted = sr.seasonal_adjust(gridded(spark, source, as_of, 3, days), period)
+    return adjusted.select("publisher_name", "date", "tvv", "seasonal", "tvv_adjusted",
+                           (F.col("tvv_adjusted") + F.col("seasonal")).alias("tvv_restored"))
 
 
 _GRID_SQL = f"""{CURRENT_STATE_CTE},

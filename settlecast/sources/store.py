@@ -3,11 +3,14 @@
 The root comes from the session: ``spark.settlecast.store`` when set, else a
 ``settlecast`` folder under ``spark.sql.warehouse.dir``.  On a cluster both
 point at shared storage, so every executor and later session sees the same
-files.  A store is split into namespaces, one per input source and ``as_of``,
-so runs over different inputs never read each other's models.
-
-Writes always replace a whole object (``mode('overwrite')``); nothing here
-deletes a path it did not create in the same call.
+files.  A store is split into namespaces, one per input source, so runs over
+different inputs never read each other's models, and a later day's run replaces
+what an earlier one stored.
+
+Every write of an object is a new version in a folder of its own, marked once
+it is complete; readers take the newest complete one.  Jobs that write the same
+object at the same time therefore do not disturb each other or their readers.
+Older versions stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
@@ -16,12 +19,13 @@ import hashlib
 import json
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.settlecast.store"
-
-
+COMPLETE = "_COMPLETE"
 
 
 class Store:
@@ -54,61 +58,65 @@ class Store:
     def table_name(self, name: str) -> str:
         return f"{self.namespace}__{name}"
 
+    def _files(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def new_version(self, kind: str, name: str) -> str:
+        """A folder for the next version of an object; ``complete`` makes it the current one."""
+        return f"{self.path(kind, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def complete(self, version: str) -> str:
+        marker, fs = self._files(f"{version}/{COMPLETE}")
+        fs.create(marker).close()
+        return version
+
+    def current(self, kind: str, name: str) -> str | None:
+        """The newest complete version of an object, if any."""
+        folder, fs = self._files(self.path(kind, name))
+        if not fs.exists(folder):
+            return None
+        versions = sorted((status.getPath().toString() for status in fs.listStatus(folder)), reverse=True)
+        return next((v for v in versions if fs.exists(self._files(f"{v}/{COMPLETE}")[0])), None)
+
     def exists(self, kind: str, name: str) -> bool:
-        """True when ``name`` was written completely: its own ``_SUCCESS``
-        marker, or that of its ``meta`` part for multi-part models, or any
-        content for stream folders."""
-        path = self.path(kind, name)
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path
-        fs = hadoop_path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if kind == "streams":
-            return fs.exists(hadoop_path(path))
-        return fs.exists(hadoop_path(path + "/_SUCCESS")) or fs.exists(hadoop_path(path + "/meta/_SUCCESS"))
+        return self.current(kind, name) is not None
 
     # -- tables ----------------------------------------------------------
-    def replace_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def replace_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                      kind: str = "tables") -> DataFrame:
         """Write ``df`` whole in place of the previous version and return the stored copy."""
-        writer = df.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        path = self.path("tables", name)
-        writer.save(path)
-        return self.spark.read.parquet(path)
+        path = self.new_version(kind, name)
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        return self.spark.read.parquet(self.complete(path))
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("tables", name))
+    def read_table(self, name: str, kind: str = "tables") -> DataFrame:
+        return self.spark.read.parquet(self.current(kind, name) or self.path(kind, name))
 
     def publish(self, df: DataFrame, name: str) -> DataFrame:
         """Publish ``df`` as a catalog table that other sessions can read.
 
-        The data is written under the store and registered as an external
-        table pointing at it, so readers in any session of the catalog see the
-        same rows; the result is also registered as a temporary view.
-        """
+        The name stays the same from run to run; the table points at the
+        newest version, which is also registered as a temporary view."""
         stored = self.replace_table(df, name)
-        table = self.table_name(name)
-        location = self.path("tables", name)
-        if self.spark.catalog.tableExists(table):
-            # same location, new files: readers see the new rows after a refresh
-            self.spark.catalog.refreshTable(table)
-        else:
+        table, location = self.table_name(name), self.current("tables", name)
+        if not self.spark.catalog.tableExists(table):
             self.spark.catalog.createTable(table, path=location, source="parquet")
+        self.spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(table)
         stored.createOrReplaceTempView(name)
         return self.spark.table(table)
 
     # -- small JSON documents (run metadata) ---------------------------
     def write_json(self, name: str, payload: dict) -> None:
-        path = self.path("meta", name)
+        path = self.new_version("meta", name)
         text = json.dumps(payload, sort_keys=True, default=str)
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(path)
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+        self.complete(path)
 
     def read_json(self, name: str) -> dict | None:
-        if not self.exists("meta", name):
-            return None
-        rows = self.spark.read.text(self.path("meta", name)).collect()
-        return json.loads(rows[0][0]) if rows else None
+        path = self.current("meta", name)
+        return json.loads(self.spark.read.text(path).first()[0]) if path else None
 
     # -- checkpoints -----------------------------------------------------
     def ensure_checkpoint_dir(self) -> str:

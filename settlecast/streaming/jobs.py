@@ -21,7 +21,7 @@ def _paths(spark, source, name, as_of=AS_OF, store=None):
 
 
 def metrics_stream_upsert(spark: SparkSession, source, as_of=AS_OF, store=None,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert the delivery log into the current-state table and return it."""
     _, table, checkpoint = _paths(spark, source, "current_metrics", as_of, store)
     query = start_upsert(spark, tables(spark, source).path("daily_metrics"), table, checkpoint,
@@ -30,7 +30,7 @@ def metrics_stream_upsert(spark: SparkSession, source, as_of=AS_OF, store=None,
     return read_current(spark, table)
 
 
-WATCH_COLUMNS = ["revenue_cad", "overdue", "days_overdue"]
+WATCH_COLUMNS = ["revenue_cad", "unsettled"]
 
 
 def _latest_watch(rows: DataFrame) -> DataFrame:
@@ -40,36 +40,35 @@ def _latest_watch(rows: DataFrame) -> DataFrame:
         F.max("batch_id").alias("batch_id"))
 
 
-def _overdue_sink(path: str, as_of, lag: int, compact_every: int = 20):
-    origin = days_before(as_of, lag)
-
+def _settlement_sink(path: str, compact_every: int = 20):
     def sink(batch: DataFrame, batch_id: int) -> None:
         unsettled = F.col("revenue_cad").isNull() | (F.col("revenue_cad") == 0)
         flagged = batch.select(
-            "publisher_name", "date", "revenue_cad", "loaded_at",
-            ((F.col("date") < origin) & unsettled).alias("overdue"),
-            F.datediff(origin, F.col("date")).cast("int").alias("days_overdue"))
+            "publisher_name", "date", "revenue_cad", "loaded_at", unsettled.alias("unsettled"))
         flagged.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         maybe_snapshot(batch.sparkSession, path, batch_id, compact_every, _latest_watch)
     return sink
 
 
 def overdue_settlement_watch(spark: SparkSession, source, as_of=AS_OF, lag: int = 3, store=None,
-                             max_files_per_trigger: int | None = 1, compact_every: int = 20,
+                             max_files_per_trigger: int | None = None, compact_every: int = 20,
                              stream_path: str | None = None) -> DataFrame:
     """Publisher-days past the settlement lag whose latest delivery is still
     unsettled, maintained as deliveries stream in.  Each batch records the
-    touched keys with their overdue flag; a key is on the list when its latest
-    record is flagged, so it leaves once settled and returns if reset."""
+    touched keys and whether they are settled; a key is on the list when its
+    latest record is unsettled and, on the day of reading, past the lag.  A later
+    day's run reads only what has arrived since."""
     as_of = as_date(as_of)
-    _, table, checkpoint = _paths(spark, source, f"overdue_watch_{lag}", as_of, store)
+    _, table, checkpoint = _paths(spark, source, "settlement_watch", as_of, store)
     path = stream_path or tables(spark, source).path("daily_metrics")
     stream = latest_per_key(delivery_stream(spark, path, max_files_per_trigger))
-    query = (stream.writeStream.outputMode("update").foreachBatch(_overdue_sink(table, as_of, lag, compact_every))
+    query = (stream.writeStream.outputMode("update").foreachBatch(_settlement_sink(table, compact_every))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     latest = _latest_watch(log_rows(spark, table))
-    return latest.where("overdue").select("publisher_name", "date", "revenue_cad", "loaded_at", "days_overdue")
+    origin = days_before(as_of, lag)
+    return latest.where(F.col("unsettled") & (F.col("date") < origin)).select(
+        "publisher_name", "date", "revenue_cad", "loaded_at", F.datediff(origin, F.col("date")).cast("int").alias("days_overdue"))
 
 
 def _newest_report_rows(rows: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def _report_sink(spark, source, path: str, as_of, excluded, store, compact_every
 
 
 def report_stream_refresh(spark: SparkSession, source, as_of=AS_OF, excluded=(), store=None,
-                          max_files_per_trigger: int | None = 1, stream_path: str | None = None,
+                          max_files_per_trigger: int | None = None, stream_path: str | None = None,
                           compact_every: int = 20) -> DataFrame:
     """The reconciled report kept current from the stream of current-state
     changes: each batch recomputes report rows only for the publisher-days it
@@ -116,7 +115,7 @@ def report_stream_refresh(spark: SparkSession, source, as_of=AS_OF, excluded=(),
     days that no longer belong to the report.  Reading takes, per
     publisher-day, the rows of the latest batch that touched it."""
     as_of = as_date(as_of)
-    st, table, checkpoint = _paths(spark, source, "report_refresh", as_of, store)
+    st, table, checkpoint = _paths(spark, source, f"report_refresh_{as_of}", as_of, store)
     path = stream_path or tables(spark, source).path("daily_metrics")
     stream = latest_per_key(delivery_stream(spark, path, max_files_per_trigger))
     query = (stream.writeStream.outputMode("update")

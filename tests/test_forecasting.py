@@ -146,3 +146,19 @@ def test_seasonal_component_is_restored_in_forecasts(spark):
         expected = 3 + pattern[day.toordinal() % 7]
         assert abs(r.forecast_value - expected) < 0.2, (day, r.forecast_value, expected)
         assert r.lower <= r.forecast_value <= r.upper
+
+
+def test_a_planted_quarterly_season_changes_the_forecast(spark):
+    from settlecast.plans import forecasting as fp
+    from settlecast.sources.store import Store
+
+    rng, first = np.random.default_rng(3), AS_OF - dt.timedelta(days=700)
+    phase = [((first + dt.timedelta(days=i) - dt.date(1970, 1, 1)).days % 91) for i in range(697)]
+    due = (AS_OF - dt.timedelta(days=2) - dt.date(1970, 1, 1)).days % 91
+    values = [3 + (4.0 if (p - due) % 91 in (0, 1, 90) else 0.0) + 0.01 * rng.normal() for p in phase]
+    t = tables_from(spark, series_rows("quarterly", first, values))
+    found = {}
+    for period in (None, 91):
+        out = fp.tvv_forecaster_refit(spark, t, AS_OF, store=Store(spark, f"quarter_{period}"), seasonal_period=period)
+        found[period] = out.agg(F.avg("forecast_value")).first()[0]
+    assert abs(found[91] - 7) < 0.4 and abs(found[None] - 3) < 0.4

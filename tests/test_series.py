@@ -74,3 +74,24 @@ def test_seasonal_component_recovers_weekly_pattern(spark):
     spread = max(r.tvv_adjusted for r in out) - min(r.tvv_adjusted for r in out)
     assert spread < 1e-9
     assert sr.seasonal_adjust(df, None).where(F.col("seasonal") != 0).count() == 0
+
+
+def _line_with(spark, jump):
+    day = dt.date(2026, 1, 1)
+    rows = [("p", day + dt.timedelta(days=i), 2.0 + 0.5 * i + (jump if i >= 40 else 0.0)) for i in range(90)]
+    return spark.createDataFrame(rows, "publisher_name string, date date, tvv double")
+
+
+def test_a_steady_trend_has_no_steps_and_goes_on(spark):
+    from settlecast.operators import forecaster as fc
+
+    series = _line_with(spark, 0.0)
+    assert sr.adjust_steps(series).where("step_change <> 0").count() == 0
+    models = fc.fit(fc.prepare(series))
+    ahead = [r.forecast_value for r in fc.forecast(models, dt.date(2026, 4, 1), 3).orderBy("forecast_timestamp").collect()]
+    assert all(abs(got - want) < 0.05 for got, want in zip(ahead, (47.0, 47.5, 48.0)))
+
+
+def test_a_shift_on_a_trend_is_one_step(spark):
+    steps = sr.adjust_steps(_line_with(spark, 20.0)).where("step_change <> 0").collect()
+    assert [(r.date, round(r.step_change, 6)) for r in steps] == [(dt.date(2026, 2, 10), 20.0)]

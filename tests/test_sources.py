@@ -68,3 +68,25 @@ def test_tables_from_a_database_feed_the_jobs(spark, small):
     b = canon([tuple(r) for r in current_state(files.daily_metrics()).collect()])
     assert a == b
     assert db.exchange_rates().count() == files.exchange_rates().count()
+
+
+def test_writers_of_one_object_do_not_disturb_each_other(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = Store(spark, "shared_writes_test")
+
+    def write(i):
+        store.write_json("state", {"i": i})
+        return store.replace_table(spark.range(i + 1), "t").count()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(write, range(12))) == list(range(1, 13))
+    assert store.read_json("state")["i"] in range(12) and 1 <= store.read_table("t").count() <= 12
+
+
+def test_a_later_day_keeps_the_report_name(spark):
+    from settlecast.plans.common import store_for
+
+    days = [store_for(spark, "/data/nowcast", day) for day in ("2026-07-01", "2026-07-02")]
+    published = [store.publish(spark.range(n), "report").count() for n, store in enumerate(days, 1)]
+    assert published == [1, 2] and spark.table(days[0].table_name("report")).count() == 2
