@@ -2,7 +2,7 @@
 
 ``run(spark, folder)`` reads ``documents`` and returns the packed windows.  The
 stages can also be run one by one; all but the last return the columns of
-``documents``.
+``documents``, and the source mix adds each document's place in it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from settlecast.llm import exact_dedup, language, mixing, near_duplicates, packing
 from settlecast.llm.common import checkpoint_folder
 
+MIX_ORDER = ("mix_slot", "mix_order")
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without any letter go."""
@@ -37,15 +39,15 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, written in the order of a mix at the sources' target weights."""
+    """All documents with their place in a mix at the sources' target weights, ``mix_slot`` and ``mix_order``."""
     whole = docs.select(F.struct("*").alias("document"))
     placed = mixing.mixed(whole, id_col="document.doc_id", source_col="document.source", text_col="document.text")
-    return placed.orderBy("mix_slot", "mix_order").select("document.*")
+    return placed.select("document.*", *MIX_ORDER)
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in training windows, beside similar ones."""
-    return packing.packed(docs)
+    """All documents in training windows that follow the mix, beside similar ones from the same stretch of it."""
+    return packing.packed(docs, order_cols=MIX_ORDER)
 
 
 STAGES = [

@@ -7,6 +7,10 @@ the whole corpus.  A window starts with a seed document, asks the index for the
 unused documents most like it, and takes them in that order until it is full.
 The document that crosses the end is cut, and its rest seeds the next window.
 
+Documents that come in a given order, such as a mix of sources, keep it from
+stretch to stretch: each stretch of the order is packed by itself, and only
+inside it do related documents move together.
+
 Every id lands in exactly one window.  Only the last tokens of a shard do not
 fill a window; they are cut into lengths that are powers of two, which need no
 padding.
@@ -16,8 +20,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,7 @@ WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 500_000       # tokens that one inverted index covers
 TASK_TOKENS = 8_000_000      # tokens that one task packs
+STRETCH_TOKENS = 2_000_000   # tokens of a given order that are packed together
 MEMO_WORDS = 2_000_000       # words whose ids a task remembers
 K1, B = 1.2, 0.75
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -46,7 +52,8 @@ _STOP[list(b",.:;!?")] = True
 
 
 def packed(docs: DataFrame, vocabulary_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-           window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+           window: int = WINDOW, end_id: int = END_ID, order_cols: tuple[str, ...] = (),
+           stretch_tokens: int = STRETCH_TOKENS) -> DataFrame:
     """One row per piece of a document: where it starts in the document's ids,
     its length and checksum, the document's number of ids, and its sequence
     and offset there.
@@ -55,12 +62,17 @@ def packed(docs: DataFrame, vocabulary_file: str | None = None, id_col: str = "d
     ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.  Each
     document ends with ``end_id``, so a null or empty text has one id.  Long
     texts run through as many windows as they need.  Rows that repeat a
-    document id are packed one by one.  No documents give no pieces."""
+    document id are packed one by one.  No documents give no pieces.
+
+    ``order_cols`` are whole numbers that order the documents.  Sequences then
+    follow that order in stretches of about ``stretch_tokens``; without them,
+    related documents come together from the whole corpus."""
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    tokens = materialised(texts.mapInArrow(_tokenizing(vocabulary, end_id), "doc_id bigint, ids binary"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                        F.array(*[F.col(c) for c in order_cols]).cast("array<bigint>").alias("place"))
+    tokens = materialised(texts.mapInArrow(_tokenizing(vocabulary, end_id), "doc_id bigint, place array<bigint>, ids binary"))
     counted = tokens.mapInArrow(_document_counts, "token bigint, docs bigint, ids bigint")
     counts = counted.groupBy("token").agg(F.sum("docs").alias("docs"), F.sum("ids").alias("ids")).toPandas()
     if counts.empty:
@@ -73,10 +85,11 @@ def packed(docs: DataFrame, vocabulary_file: str | None = None, id_col: str = "d
     idf = np.maximum(np.log((total_docs - frequency + 0.5) / (frequency + 0.5)), 0).astype(np.float32)
     shard_docs = max(2.0, SHARD_TOKENS * total_docs / total_ids)
     telling = np.argsort(np.argsort(-np.abs(np.log(np.maximum(frequency, 0.5) / shard_docs)), kind="stable"))
-    keyed = tokens.mapInArrow(_telling_tokens(telling), "topic bigint, doc_id bigint, ids binary")
-    shards = keyed.repartitionByRange(max(1, -(-total_ids // TASK_TOKENS)), "topic", "doc_id")
-    shards = shards.sortWithinPartitions("topic", "doc_id", "ids")
-    return shards.mapInArrow(_packing(idf, total_ids / total_docs, window), PIECES)
+    keyed = tokens.mapInArrow(_telling_tokens(telling), "topic bigint, doc_id bigint, place array<bigint>, ids binary")
+    order = ("place", "doc_id") if order_cols else ("topic", "doc_id")
+    shards = keyed.repartitionByRange(max(1, -(-total_ids // TASK_TOKENS)), *order)
+    shards = shards.sortWithinPartitions(*order, "ids")
+    return shards.mapInArrow(_packing(idf, total_ids / total_docs, window, stretch_tokens if order_cols else None), PIECES)
 
 
 class WordIds:
@@ -151,8 +164,8 @@ def _tokenizing(vocabulary: str, end_id: int) -> Callable:
                 closed = np.insert(ids, per_doc[1:], end_id).astype("<u4")
                 data, ends = closed.tobytes(), 4 * (per_doc + np.arange(len(per_doc)))
                 rows = [_stored(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-                own = batch["doc_id"].slice(piece.first, len(rows))
-                yield pa.RecordBatch.from_arrays([own, pa.array(rows, pa.binary())], ["doc_id", "ids"])
+                own, place = (batch[name].slice(piece.first, len(rows)) for name in ("doc_id", "place"))
+                yield pa.RecordBatch.from_arrays([own, place, pa.array(rows, pa.binary())], ["doc_id", "place", "ids"])
     return tokenize
 
 
@@ -190,8 +203,8 @@ def _telling_tokens(rank: np.ndarray) -> Callable:
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             topics = [int(token_of[rank[_ids(stored)].max()]) for stored in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(topics, pa.int64()), batch["doc_id"], batch["ids"]],
-                                             ["topic", "doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(topics, pa.int64()), batch["doc_id"], batch["place"], batch["ids"]],
+                                             ["topic", "doc_id", "place", "ids"])
     return tell
 
 
@@ -271,28 +284,46 @@ class Windows:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
-def _packing(idf: np.ndarray, mean_length: float, window: int) -> Callable:
+def _packing(idf: np.ndarray, mean_length: float, window: int, stretch_tokens: int | None) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(TaskContext.get().partitionId(), window)
-        for doc_ids, docs in _shards(batches):
-            fill(windows, doc_ids, docs, Shard(docs, idf, mean_length))
-            yield windows.taken()
+        rows = _rows(batches)
+        for stretch in _stretches(rows, stretch_tokens) if stretch_tokens else [rows]:
+            for doc_ids, docs in _shards(stretch):
+                fill(windows, doc_ids, docs, Shard(docs, idf, mean_length))
+                yield windows.taken()
         windows.finish()
         yield windows.taken()
     return pack
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    doc_ids, docs, size = [], [], 0
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
     for batch in batches:
-        for doc_id, stored in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-            ids = _ids(stored.as_py())
-            doc_ids.append(doc_id)
-            docs.append(ids)
-            size += len(ids)
-            if size >= SHARD_TOKENS:
-                yield doc_ids, docs
-                doc_ids, docs, size = [], [], 0
+        for topic, doc_id, stored in zip(batch["topic"].to_pylist(), batch["doc_id"].to_pylist(), batch["ids"]):
+            yield topic, doc_id, _ids(stored.as_py())
+
+
+def _stretches(rows: Iterator[tuple], stretch_tokens: int) -> Iterator[list[tuple]]:
+    """Consecutive rows of about ``stretch_tokens`` ids, by topic within each stretch."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[2])
+        if size >= stretch_tokens:
+            yield sorted(held, key=itemgetter(0))
+            held, size = [], 0
+    yield sorted(held, key=itemgetter(0))
+
+
+def _shards(rows: Iterable[tuple]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    doc_ids, docs, size = [], [], 0
+    for _, doc_id, ids in rows:
+        doc_ids.append(doc_id)
+        docs.append(ids)
+        size += len(ids)
+        if size >= SHARD_TOKENS:
+            yield doc_ids, docs
+            doc_ids, docs, size = [], [], 0
     if docs:
         yield doc_ids, docs
 

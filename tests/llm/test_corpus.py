@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from settlecast.llm import (exact_dedup, language, licenses, mixing, near_duplicates, neighbours, packing, quality,
                             repeated_lines, url_lists)
 from settlecast.llm.common import connected_components
@@ -145,6 +146,29 @@ def test_packing_round_trip(spark):
     assert packing.packed(docs.limit(0)).count() == 0
 
 
+def test_windows_keep_the_mix_of_sources(spark, monkeypatch):
+    """Sources with words of their own, so that topics alone would part them."""
+    monkeypatch.setattr(packing.packed, "__defaults__", tuple(
+        30_000 if value == packing.STRETCH_TOKENS else value for value in packing.packed.__defaults__))
+    monkeypatch.setattr(mixing.mixed, "__defaults__", tuple(
+        2_000 if value == mixing.BLOCK_CHARS else value for value in mixing.mixed.__defaults__))
+    rows = [(i, prose(i, 60, "abcd" if i % 5 else "wxyz"), None, "large" if i % 5 else "small", 0) for i in range(3000)]
+    mix = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
+    pieces = corpus_pipeline.packed_windows(spark, mix, "").toPandas().sort_values(["sequence_id", "offset"])
+    assert pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum() and pieces.doc_id.nunique() == 3000
+    sizes = Counter()
+    for _, text, _, source, _ in rows:
+        sizes[source] += len(text)
+    parts = mixing.tempered_parts(sizes)
+    chars = pieces.doc_id.map(lambda i: len(rows[i][1])) * pieces.length / pieces.doc_tokens
+    small = chars.where(pieces.doc_id % 5 == 0, 0)
+    stretch = pieces.length.cumsum() // 60_000
+    shares = (small.groupby(stretch).sum() / chars.groupby(stretch).sum()).tolist()
+    balanced = int(len(shares) * sizes["small"] / parts["small"] * sum(parts.values()) / sum(sizes.values()))
+    assert balanced >= 3
+    assert all(abs(share - parts["small"] / sum(parts.values())) < 0.1 for share in shares[:balanced])
+
+
 def test_shard_returns_the_most_similar_first():
     docs = [np.array([1, 2, 3]), np.array([7, 8, 9]), np.array([2, 3, 4]), np.array([3, 9, 9])]
     shard = packing.Shard(docs, np.ones(10, dtype=np.float32), 3.0)
