@@ -41,7 +41,8 @@ gpl-3.0 | general public | (?:gnu )?general public licen[cs]e (?:version |v ?)3(
 gpl | general public | (?:gnu )?general public licen[cs]e
 gpl-2.0 | gpl | gpl ?v ?2(?: 0)?
 gpl-3.0 | gpl | gpl ?v ?3(?: 0)?
-lgpl-2.0 | lesser | (?:gnu )?(?:lesser|library) general public licen[cs]e (?:version |v ?)2(?: 0)?
+lgpl-2.0 | lesser | (?:gnu )?lesser general public licen[cs]e (?:version |v ?)2(?: 0)?
+lgpl-2.0 | library general | (?:gnu )?library general public licen[cs]e (?:version |v ?)2(?: 0)?
 lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[cs]e (?:version |v ?)2 1
 lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[cs]e (?:version |v ?)3(?: 0)?
 lgpl | lesser | (?:gnu )?lesser general public licen[cs]e
@@ -156,7 +157,7 @@ STATEMENT_LEVEL, STATEMENT_CONFIDENCE = 2, 0.8
 # A text without any of these meets no rule.
 GATES = ("licen", "spdx", "public domain", "rights reserved", "permission", "creative commons", " cc by ", " cc0 ",
          "gpl", "terms as perl", " wtfpl ", " cecill ", "classpath exception", "and confidential",
-         "with or without modification", "endorse or promote", "express or implied")
+         "with or without modification", "endorse or promote", "express or implied", "mit no attribution", "clause bsd")
 
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 

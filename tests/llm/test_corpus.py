@@ -228,6 +228,35 @@ def test_license_statements(spark):
     assert licenses.license_scan(odd_documents(spark)).count() == 13 and licenses.license_scan(docs.limit(0)).count() == 0
 
 
+def accepted(tree):
+    """Every text that a parsed expression of literals, choices and optional parts accepts."""
+    texts = [""]
+    for kind, value in tree:
+        if str(kind) == "LITERAL":
+            own = [chr(value)]
+        elif str(kind) == "IN":
+            own = [chr(code) for _, code in value]
+        elif str(kind) == "BRANCH":
+            own = [text for branch in value[1] for text in accepted(branch)]
+        elif str(kind) == "SUBPATTERN":
+            own = accepted(value[3])
+        else:
+            assert str(kind) == "MAX_REPEAT" and value[:2] == (0, 1)
+            own = ["", *accepted(value[2])]
+        texts = [text + part for text in texts for part in own]
+    return texts
+
+
+def test_license_keywords_let_every_accepted_text_pass(spark):
+    for label, keyword, pattern in licenses._lines(licenses.NAMES) + licenses._lines(licenses.STATEMENTS):
+        for text in accepted(re._parser.parse(pattern)):
+            assert keyword in text and any(gate in f" {text} " for gate in licenses.GATES), (label, text)
+    texts = ["GNU Library General Public License version 2", "MIT No Attribution", "Zero-Clause BSD"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {row.doc_id: row.labels for row in licenses.license_scan(docs).collect()}
+    assert found == {0: "gpl,lgpl-2.0", 1: "mit-0", 2: "bsd-0-clause"}
+
+
 def test_captures_meet_the_entries_in_force(spark):
     entries = spark.createDataFrame(
         [("Example.com/", "block", 10), ("example.com", "withdraw", 20), ("example.com", "block", 30), ("example.com/news", "allow", 32),
