@@ -1,15 +1,17 @@
-"""Delete runs of lines that repeat an earlier place in the corpus.
-
-A text is a sequence of line hashes.  Winnowing picks its fingerprints: of the
-short runs that fit into each stretch of ``sure_words`` words, the one with the
-smallest hash.  Two places with the same stretch pick the same run, so every
-repeat of ``sure_words`` or more is found, and any repeat found has at least
-``run_words``.
-
-Each fingerprint is joined to its first place in the corpus only, the match is
-extended line by line both ways, and the later copy goes.  A very common line
-therefore costs one row per occurrence, and the first occurrence of any line
-always stays.
+"""Delete passages that repeat an earlier place in the corpus.
+
+A passage repeats if ``sure_words`` words in a row stand at an earlier place;
+it may begin and end inside a line.  Such a stretch of words is found through
+its anchor: of the runs of ``run_words`` words in it, the one with the smallest
+hash.  Equal stretches have equal anchors, so only places whose anchor occurs
+again are looked at.
+
+Neighbouring stretches mostly share their anchor, and together they are its
+context.  Where a whole context repeats, which is the inside of every long
+copy, one row settles it.  Only contexts that differ around the same anchor,
+as at the ends of a copy, are compared stretch by stretch.  Each place is held
+against the first one with the same words, so a very common passage costs a
+bounded number of rows per occurrence, never pairs.
 """
 
 from __future__ import annotations
@@ -22,89 +24,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.llm.common import materialised
-from settlecast.llm.text import mix, span_hashes, text_slices, words
+from settlecast.llm.text import span_hashes, text_slices, words
 
 RUN_WORDS = 25
 SURE_WORDS = 50
+DOC = "doc struct<id:bigint,version:bigint>"
 
 
 def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_words: int = RUN_WORDS,
                           sure_words: int = SURE_WORDS) -> DataFrame:
-    """One row per row of ``docs``: the text without its repeated runs, how
-    many lines and words went, and the ids of the documents that keep them.
-
-    Places are ordered by document id, then line.  Lines are equal if they have
-    the same words, ASCII letter case aside; lines without words neither match
-    nor go.  Null counts as empty.  Rows that repeat an id count as one
-    document as long as their texts are equal, and each keeps its text's first runs."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    lines = materialised(texts.mapInArrow(
-        _lines(run_words, sure_words), "id bigint, lines array<bigint>, places array<int>, prints array<bigint>"))
-    prints = lines.select("id", F.inline(F.arrays_zip("places", "prints")).alias("line", "print"))
-    first = prints.groupBy("print").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    met = (prints.join(first.select("print", F.col("first.id").alias("source"), F.col("first.line").alias("source_line")), "print")
-           .where("id <> source OR line <> source_line"))
-    met = met.groupBy("id", "source").agg(F.collect_set(F.struct("line", "source_line")).alias("met"))
-    content = lines.select("id", "lines").dropDuplicates(["id"])
-    matched = (met.join(content, "id")
-               .join(content.select(F.col("id").alias("source"), F.col("lines").alias("source_lines")), "source"))
-    gone = matched.select("id", "source", "lines", "source_lines", F.col("met.line").alias("at"), F.col("met.source_line").alias("source_at"))
-    gone = gone.mapInArrow(_extended, "id bigint, source bigint, gone array<int>")
-    gone = gone.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("gone"),
-                                  F.array_sort(F.collect_set("source")).alias("kept_in"))
-    return texts.join(gone, "id", "left").mapInArrow(
+    """One row per row of ``docs``: the text without its repeated passages, how
+    many whole lines and how many words went, and the ids of the documents that
+    have them first.
+
+    Every word goes that lies in ``sure_words`` words which an earlier place
+    has too, and no other; a place that overlaps the first one is not a repeat.
+    Places are ordered by document id, then position.  Words are equal without
+    regard to ASCII letter case, and what stands between them does not count.
+    A line goes as a whole with its last word; lines without words stay.  Null
+    counts as empty.  Rows that repeat an id and its text count as one document."""
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version")).alias("doc"), text.alias("text"))
+    anchors = materialised(texts.mapInArrow(
+        _anchors(run_words, sure_words), f"{DOC}, starts array<int>, sizes array<int>, anchors array<bigint>, contexts array<bigint>"))
+    anchors = anchors.select("doc", F.inline(F.arrays_zip("starts", "sizes", "anchors", "contexts")).alias("start", "size", "anchor", "context"))
+    again = anchors.groupBy("anchor").agg(F.count("*").alias("anchored")).where("anchored > 1")
+    anchors = materialised(anchors.join(again, "anchor").select("doc", "start", "size", "context", "anchored"))
+    anchors = materialised(_beside_first(anchors, "context", sure_words))
+    differing = anchors.where("NOT repeated AND alike < anchored").groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
+    # Not materialised: in one query with the last join, the texts are shuffled once for both.
+    stretches = differing.join(texts, "doc").mapInArrow(_stretches(sure_words), f"{DOC}, start int, size int, stretch bigint")
+    gone = anchors.select("doc", "start", "size", "source", "repeated").union(
+        _beside_first(stretches, "stretch", sure_words).select("doc", "start", "size", "source", "repeated"))
+    gone = gone.where("repeated").groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("gone"),
+                                                     F.array_sort(F.collect_set("source")).alias("kept_in"))
+    return texts.join(gone, "doc", "left").mapInArrow(
         _cut, f"`{id_col}` bigint, text string, removed_lines int, removed_words int, kept_in array<bigint>")
 
 
-def _line_hashes(piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every line with words: its document, its number among the document's
-    lines, its hash and its number of words."""
-    found = words(piece)
-    feeds = np.concatenate([[0], np.cumsum(piece.data == 10)])
-    doc = np.repeat(np.arange(len(piece.offsets) - 1), np.diff(found.per_doc))
-    line = feeds[found.starts] - feeds[piece.offsets[:-1]][doc]
-    new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0))
-    ends = np.append(new[1:], len(doc))
-    return doc[new], line[new], span_hashes(found.hashes, new, ends), ends - new
-
-
-def winnowed(doc: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, run_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the fingerprints of line sequences; ``doc`` tells the sequences apart."""
-    before = np.concatenate([[0], np.cumsum(sizes)])
-    last = np.searchsorted(doc, doc, side="right")                   # where each line's document ends
-    run_end = np.searchsorted(before, before[:-1] + run_words)
-    stretch_end = np.searchsorted(before, before[:-1] + sure_words)
-    full = np.flatnonzero(run_end <= last)
-    if not len(full):
-        return full, np.zeros(0, dtype=np.uint64)
-    prints = np.full(len(doc), np.iinfo(np.uint64).max, dtype=np.uint64)
-    prints[full] = span_hashes(hashes, full, run_end[full])
-    start = np.flatnonzero(stretch_end <= last)
-    best, k = start.copy(), 1
-    going = np.arange(len(start))
-    while len(going):
-        at = start[going] + k
-        inside = (at < len(doc)) & (run_end[np.minimum(at, len(doc) - 1)] <= stretch_end[start[going]])
-        going, at = going[inside], at[inside]
-        better = prints[at] < prints[best[going]]
-        best[going[better]] = at[better]
-        k += 1
-    chosen = np.unique(best)
-    return chosen, prints[chosen]
-
-
-def _lines(run_words: int, sure_words: int) -> Callable:
+def _beside_first(places: DataFrame, key: str, sure_words: int) -> DataFrame:
+    """Places with the number of those ``alike``, the document of the first one, and whether they repeat it."""
+    first = places.groupBy(key).agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("alike"))
+    overlaps = (F.col("doc") == F.col("first.doc")) & (F.col("start") - F.col("first.start") < sure_words)
+    return places.join(first, key).withColumn("repeated", ~overlaps).withColumn("source", F.col("first.doc.id")).drop("first", key)
+
+
+def anchored(hashes: np.ndarray, per_doc: np.ndarray, run_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each anchor of the documents' words: its hash, and where its context begins and ends."""
+    none = np.zeros(0, dtype=np.int64)
+    if len(hashes) < sure_words:
+        return none.astype(np.uint64), none, none
+    at = np.arange(len(hashes) - run_words + 1)
+    runs = span_hashes(hashes, at, at + run_words)
+    best, width, full = at, 1, sure_words - run_words + 1
+    while width < full:                      # the first smallest run among ``width`` in a row, for every place
+        step = min(width, full - width)
+        one, other = best[:-step], best[step:]
+        best, width = np.where(runs[other] < runs[one], other, one), width + step
+    doc_end = np.repeat(per_doc[1:], np.diff(per_doc))
+    starts = np.flatnonzero(np.arange(len(best)) + sure_words <= doc_end[:len(best)])
+    chosen = best[starts]
+    new = np.flatnonzero(np.diff(chosen, prepend=-1))
+    last = np.append(new[1:], len(chosen))[:len(new)] - 1
+    return runs[chosen[new]], starts[new], starts[last] + sure_words
+
+
+def _anchors(run_words: int, sure_words: int) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch["text"]):
-                doc, _, hashes, sizes = _line_hashes(piece)
-                chosen, prints = winnowed(doc, hashes, sizes, run_words, sure_words)
-                docs = np.arange(len(piece.offsets))
-                firsts, own = np.searchsorted(doc, docs), np.searchsorted(doc[chosen], docs)
-                places = (chosen - firsts[doc[chosen]]).astype(np.int32)
+                found = words(piece)
+                hashes, starts, ends = anchored(found.hashes, found.per_doc, run_words, sure_words)
+                contexts = span_hashes(found.hashes, starts, ends)
+                own = np.searchsorted(starts, found.per_doc)
+                begins = np.repeat(found.per_doc[:-1], np.diff(own))
+                columns = [(starts - begins).astype(np.int32), (ends - starts).astype(np.int32), hashes.view(np.int64), contexts.view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(piece.first, len(docs) - 1), _lists(firsts, hashes.view(np.int64)), _lists(own, places),
-                     _lists(own, prints.view(np.int64))], ["id", "lines", "places", "prints"])
+                    [batch["doc"].slice(piece.first, len(own) - 1), *[_lists(own, values) for values in columns]],
+                    ["doc", "starts", "sizes", "anchors", "contexts"])
     return describe
 
 
@@ -112,39 +109,62 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines around each meeting that equal the source's, as numbers among the lines with words."""
-    for batch in batches:
-        gone = []
-        for row in range(batch.num_rows):
-            own, source = (batch[name][row].values.to_numpy() for name in ("lines", "source_lines"))
-            found = np.zeros(len(own), dtype=bool)
-            for at, source_at in zip(batch["at"][row].as_py(), batch["source_at"][row].as_py()):
-                if not found[at]:
-                    ahead = _equal_run(own[at:], source[source_at:])
-                    behind = _equal_run(own[:at][::-1], source[:source_at][::-1])
-                    found[at - behind:at + ahead] = True
-            gone.append(np.flatnonzero(found).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["source"], pa.array(gone, pa.list_(pa.int32()))], ["id", "source", "gone"])
+def _spans(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
+    spans = column[row].values
+    return spans.field("start").to_numpy().astype(np.int64), spans.field("size").to_numpy().astype(np.int64)
 
 
-def _equal_run(a: np.ndarray, b: np.ndarray) -> int:
-    size = min(len(a), len(b))
-    other = np.flatnonzero(a[:size] != b[:size])
-    return int(other[0]) if len(other) else size
+def _stretches(sure_words: int) -> Callable:
+    """Every stretch of words inside the spans, with its hash."""
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in text_slices(batch["text"]):
+                found = words(piece)
+                rows, places = [], []
+                for row, begin in enumerate(found.per_doc[:-1]):
+                    starts, sizes = _spans(batch["spans"], piece.first + row)
+                    counts = sizes - sure_words + 1
+                    own = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    rows.append(np.full(len(own), piece.first + row))
+                    places.append(own + begin)
+                rows, places = np.concatenate(rows), np.concatenate(places)
+                hashes = span_hashes(found.hashes, places, places + sure_words)
+                starts = places - found.per_doc[rows - piece.first]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc"].take(pa.array(rows)), pa.array(starts.astype(np.int32)),
+                     pa.array(np.full(len(rows), sure_words, dtype=np.int32)), pa.array(hashes.view(np.int64))],
+                    ["doc", "start", "size", "stretch"])
+    return cut_up
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, gone = batch["text"].to_pylist(), batch["gone"].to_pylist()
+        texts = batch["text"].to_pylist()
         lines, counts = [0] * len(texts), [0] * len(texts)
-        for row, numbers in enumerate(gone):
-            if numbers:
-                (piece,) = text_slices(pa.array([texts[row]]))
-                _, line, _, sizes = _line_hashes(piece)
-                dropped = set(line[numbers].tolist())
-                texts[row] = "\n".join(own for i, own in enumerate(texts[row].split("\n")) if i not in dropped)
-                lines[row], counts[row] = len(numbers), int(sizes[numbers].sum())
+        for row in np.flatnonzero(batch["gone"].is_valid().to_numpy(zero_copy_only=False)):
+            texts[row], lines[row], counts[row] = without_words(texts[row], *_spans(batch["gone"], int(row)))
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array([text or "" for text in texts], pa.string()), pa.array(lines, pa.int32()), pa.array(counts, pa.int32()),
-             batch["kept_in"]], ["id", "text", "removed_lines", "removed_words", "kept_in"])
+            [batch["doc"].field("id"), pa.array([text or "" for text in texts], pa.string()), pa.array(lines, pa.int32()),
+             pa.array(counts, pa.int32()), batch["kept_in"]], ["id", "text", "removed_lines", "removed_words", "kept_in"])
+
+
+def without_words(text: str, starts: np.ndarray, sizes: np.ndarray) -> tuple[str, int, int]:
+    """The text without the spans of words and what follows each word on its line; the whole lines and words that went."""
+    (piece,) = text_slices(pa.array([text]))
+    found = words(piece)
+    gone = _covered(starts, starts + sizes, len(found.starts))
+    feeds = np.append(np.flatnonzero(piece.data == 10), len(piece.data))
+    line = np.searchsorted(feeds, found.starts)
+    ends = np.minimum(np.append(found.starts[1:], len(piece.data)), feeds[line])
+    dropped = _covered(found.starts[gone], ends[gone], len(piece.data))
+    emptied = np.setdiff1d(line[gone], line[~gone])
+    stay = np.ones(len(feeds), dtype=bool)
+    stay[emptied] = False
+    begins = np.append(0, feeds[:-1] + 1)
+    kept = [piece.data[a:b][~dropped[a:b]].tobytes() for a, b in zip(begins[stay], feeds[stay])]
+    return b"\n".join(kept).decode("utf-8"), len(emptied), int(gone.sum())
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps)[:size] > 0

@@ -286,6 +286,32 @@ def test_repeated_passages_go_once(spark):
     assert repeated_lines.without_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_inside_lines(spark):
+    """Every word in 50 words that an earlier place has, found by comparing all places."""
+    draw, passages = random.Random(8), [prose(80 + i, 70).split() for i in range(6)]
+    texts = []
+    for i in range(40):
+        own = prose(200 + i, 30).split()
+        for _ in range(3):
+            passage = draw.choice(passages)
+            begin = draw.randint(0, 25)
+            own += passage[begin:begin + draw.randint(20, 70)] + prose(draw.random(), 5).split()
+        texts.append("".join(word + draw.choice(["  ", " ", ", ", "\n"]) for word in own))
+    texts += ["again " * 300, texts[3], None]
+    first, expected = {}, []
+    for i, text in enumerate(texts):
+        own, gone = (text or "").replace(",", " ").split(), set()
+        for at in range(len(own) - 49):
+            doc, start = first.setdefault(tuple(own[at:at + 50]), (i, at))
+            if doc != i or at - start >= 50:
+                gone.update(range(at, at + 50))
+        expected.append([word for at, word in enumerate(own) if at not in gone])
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {row.doc_id: row for row in repeated_lines.without_repeated_runs(docs).collect()}
+    assert [found[i].text.replace(",", " ").split() for i in range(len(texts))] == expected
+    assert sum(row.removed_words > 0 for row in found.values()) > 20 and len(expected[40]) == 50 and not expected[41]
+
+
 def test_neighbours_against_all_distances(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(3000, 16))
