@@ -19,8 +19,12 @@ MIX_ORDER = ("mix_slot", "mix_order")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without any letter go."""
+    """Documents in a language that the labelled ones teach; texts without any letter go.
+
+    If no document has a label, every text with a letter stays."""
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
     found = language.predicted_languages(whole, model, carried=("document",))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("document.*")

@@ -189,6 +189,12 @@ def test_languages_by_family(spark):
     assert {row.lang_pred for row in language.predicted_languages(docs, untaught).collect()} == {"und"}
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 5, 6, 7, 8, 9, 10, 11] and kept.columns == docs.columns
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, prose(i, 50) if i % 3 else prose(i, 50).replace(" ", "%%% "), float(bool(i % 3))) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality double")
