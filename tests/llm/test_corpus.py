@@ -318,6 +318,14 @@ def test_repeated_passages_inside_lines(spark):
     assert sum(row.removed_words > 0 for row in found.values()) > 20 and len(expected[40]) == 50 and not expected[41]
 
 
+def test_repeats_go_whole_if_a_part_stands_earlier(spark):
+    part, rest = prose(300, 30), [prose(310 + i, 40) for i in range(20)]
+    texts = [part] + [f"{part}\n{own}" for own in rest for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {row.doc_id: row.text for row in repeated_lines.without_repeated_runs(docs).collect()}
+    assert all(found[i] == (texts[i] if i % 2 or not i else "") for i in found)
+
+
 def test_neighbours_against_all_distances(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(3000, 16))
