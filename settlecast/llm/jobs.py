@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlecast.llm import exact_dedup, language, licenses, mixing, near_duplicates, neighbours, packing, quality, repeated_lines
+from settlecast.llm import (
+    exact_dedup, language, licenses, mixing, near_duplicates, neighbours, packing, quality, repeated_lines, token_files,
+)
+from settlecast.llm.common import checkpoint_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +72,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training windows."""
     return packing.packed(_table(spark, folder, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, number and checksum of token ids, read back from the compressed files written for it."""
+    files = f"{checkpoint_folder(spark)}/token-ids-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, folder, "documents"), files)
+    return token_files.read_token_files(spark, files)

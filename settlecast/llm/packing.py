@@ -18,10 +18,8 @@ padding.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from operator import itemgetter
 
 import numpy as np
@@ -31,25 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.llm.common import materialised
-from settlecast.llm.text import LOWER, Slice, spans, text_slices
+from settlecast.llm.text import text_slices
+from settlecast.llm.token_ids import END_ID, vocabulary_text, word_ids
 
 WINDOW = 4096
-END_ID = 2
 SHARD_TOKENS = 500_000       # tokens that one inverted index covers
 TASK_TOKENS = 8_000_000      # tokens that one task packs
 STRETCH_TOKENS = 2_000_000   # tokens of a given order that are packed together
-MEMO_WORDS = 2_000_000       # words whose ids a task remembers
 K1, B = 1.2, 0.75
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[9:14] = _SPACE[32] = True
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[65:91] = _LETTER[97:123] = True
-_STOP = np.zeros(256, dtype=bool)
-_STOP[list(b",.:;!?")] = True
-
 
 def packed(docs: DataFrame, vocabulary_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
            window: int = WINDOW, end_id: int = END_ID, order_cols: tuple[str, ...] = (),
@@ -67,9 +57,7 @@ def packed(docs: DataFrame, vocabulary_file: str | None = None, id_col: str = "d
     ``order_cols`` are whole numbers that order the documents.  Sequences then
     follow that order in stretches of about ``stretch_tokens``; without them,
     related documents come together from the whole corpus."""
-    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(vocabulary_file, encoding="utf-8") as file:
-        vocabulary = file.read()
+    vocabulary = vocabulary_text(vocabulary_file)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.array(*[F.col(c) for c in order_cols]).cast("array<bigint>").alias("place"))
     tokens = materialised(texts.mapInArrow(_tokenizing(vocabulary, end_id), "doc_id bigint, place array<bigint>, ids binary"))
@@ -92,72 +80,9 @@ def packed(docs: DataFrame, vocabulary_file: str | None = None, id_col: str = "d
     return shards.mapInArrow(_packing(idf, total_ids / total_docs, window, stretch_tokens if order_cols else None), PIECES)
 
 
-class WordIds:
-    """Token ids of whole texts, looked up word by word.
-
-    The vocabulary's tokens never cross white space, nor the place between a
-    letter and a following stop, so a text's ids are those of its parts in a
-    row.  Each different part is tokenized once and remembered."""
-
-    def __init__(self, vocabulary: str, memo_words: int = MEMO_WORDS):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.limit = memo_words
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys = np.zeros(0, dtype=np.uint64)
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.counts = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.uint32)
-
-    def encode(self, piece: Slice) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all documents of a slice in a row, and where each document's begin."""
-        data, raw = piece.data, piece.data.tobytes()
-        cuts = np.zeros(len(data), dtype=bool)
-        cuts[1:] = _STOP[data[1:]] & _LETTER[data[:-1]]
-        text = data if b"<|" in raw else LOWER[data]      # special tokens are told apart by case
-        parts = spans(~_SPACE[data], text, piece.offsets, cuts)
-        keys, sample, which = np.unique(parts.hashes, return_index=True, return_inverse=True)
-        if len(self.keys) > self.limit:
-            self.forget()
-        self._learn(keys, sample, parts, raw)
-        at = np.searchsorted(self.keys, keys)[which]
-        counts, starts = self.counts[at], self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = self.ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
-        return ids, ends[parts.per_doc]
-
-    def _learn(self, keys, sample, parts, raw) -> None:
-        at = np.searchsorted(self.keys, keys)
-        known = np.zeros(len(keys), dtype=bool)
-        inside = at < len(self.keys)
-        known[inside] = self.keys[at[inside]] == keys[inside]
-        if known.all():
-            return
-        keys, sample = keys[~known], sample[~known]
-        new = [raw[a:b].decode("utf-8", "replace") for a, b in zip(parts.starts[sample], parts.ends[sample])]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter((i for own in found for i in own), dtype=np.uint32, count=int(counts.sum()))
-        starts = len(self.ids) + np.concatenate([[0], np.cumsum(counts)[:-1]])
-        order = np.argsort(np.concatenate([self.keys, keys]), kind="stable")
-        self.keys = np.concatenate([self.keys, keys])[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
-        self.ids = np.concatenate([self.ids, ids])
-
-
-@lru_cache(maxsize=1)
-def _word_ids(vocabulary: str) -> WordIds:
-    """Kept in the worker, so later tasks know the words of earlier ones."""
-    return WordIds(vocabulary)
-
-
 def _tokenizing(vocabulary: str, end_id: int) -> Callable:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(vocabulary)
+        known = word_ids(vocabulary)
         for batch in batches:
             for piece in text_slices(batch["text"]):
                 ids, per_doc = known.encode(piece)
