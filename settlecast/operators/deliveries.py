@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlecast.functions.rates import utc_day
@@ -125,3 +125,28 @@ def quality_profile(deliveries: DataFrame) -> DataFrame:
         F.count(F.when(F.col("young") == 0, 1)).alias("zero_young_days"),
         F.count(F.when(F.col("bucket_null"), 1)).alias("null_demo_days"),
     )
+
+
+# ------------------------------------------------------------------ past states
+REPORT_HOUR = 9      # the hour (UTC) at which a day's reports read the log
+
+
+def daily_versions(deliveries: DataFrame, hour: int = REPORT_HOUR, values=None) -> DataFrame:
+    """What the log said about each publisher-day from day to day.
+
+    Every delivery is first read by the report of the day ``seen_on``; of those
+    that one report reads together the latest counts.  A version holds until the
+    day before ``replaced_on``, which is NULL for the current one.  All
+    re-deliveries of a day are combined before the shuffle."""
+    seen_on = F.date_add(utc_day(F.col("loaded_at") - F.make_dt_interval(hours=F.lit(hour))), 1)
+    versions = current_state(deliveries.withColumn("seen_on", seen_on), [*KEY, "seen_on"], values=values)
+    later = F.lead("seen_on").over(Window.partitionBy(*KEY).orderBy("seen_on"))
+    return versions.withColumn("replaced_on", later)
+
+
+def states_on(versions: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The current state as the reports of some ``days`` read it, each row with its ``as_of``.
+
+    One pass for all days: every version goes to the days on which it held."""
+    held = F.filter(F.lit(days), lambda day: (day >= F.col("seen_on")) & (F.col("replaced_on").isNull() | (day < F.col("replaced_on"))))
+    return versions.withColumn("as_of", F.explode(held)).drop("seen_on", "replaced_on")

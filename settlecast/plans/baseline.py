@@ -28,7 +28,7 @@ def drift_forecast(spark: SparkSession, source, as_of=AS_OF, lag: int = 3, days:
     return drift_frame(state(spark, source), as_of, lag, days, cap, horizon)
 
 
-def _drift_sql(lag: int, as_of: str = "2026-07-01", source: str = "current_state") -> str:
+def drift_sql(lag: int, as_of: str = "2026-07-01", source: str = "current_state") -> str:
     return f"""drift_valid AS (
   SELECT publisher_name, date, revenue_cad * 0.5 / topsnap_views * 10000 AS tvv FROM {source}
   WHERE date >= DATE '{as_of}' - {lag + 120} AND date < DATE '{as_of}' - {lag}
@@ -46,7 +46,7 @@ drift AS (
   FROM drift_ends, range(3) AS t(h))"""
 
 
-DRIFT_FORECAST_SQL = f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(3)}\nSELECT * FROM drift"
+DRIFT_FORECAST_SQL = f"WITH {CURRENT_STATE_CTE},\n{drift_sql(3)}\nSELECT * FROM drift"
 
 
 def rate_spine_frame(spark: SparkSession, source, as_of=AS_OF, lag: int = 3, state_df=None) -> DataFrame:
@@ -66,7 +66,7 @@ SPINE_SQL_BODY = """spine AS (
   SELECT publisher_name, date, revenue_cad * 0.5 / topsnap_views * 10000, FALSE
   FROM current_state WHERE date < DATE '2026-06-28' AND topsnap_views > 0)"""
 
-RATE_SPINE_SQL = f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(3)},\n{SPINE_SQL_BODY}\nSELECT * FROM spine"
+RATE_SPINE_SQL = f"WITH {CURRENT_STATE_CTE},\n{drift_sql(3)},\n{SPINE_SQL_BODY}\nSELECT * FROM spine"
 
 
 def backtest_pairs(st: DataFrame, as_of=AS_OF, lag: int = 6, actual_lag: int = 3, actual_days: int = 27) -> DataFrame:
@@ -102,7 +102,7 @@ NAIVE_ERRORS_SQL_BODY = """errors AS (
          sqrt(avg((forecast_value - actual) * (forecast_value - actual))) AS rmse
   FROM pairs GROUP BY publisher_name)"""
 
-DRIFT_BACKTEST_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY},\n"
+DRIFT_BACKTEST_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY},\n"
                              f"{NAIVE_ERRORS_SQL_BODY}\nSELECT * FROM errors")
 
 
@@ -110,7 +110,7 @@ def forecast_error_summary(spark: SparkSession, source, as_of=AS_OF) -> DataFram
     return ev.error_summary(naive_forecast_frame(spark, source, as_of))
 
 
-ERROR_SUMMARY_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY},\n"
+ERROR_SUMMARY_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY},\n"
                      f"{NAIVE_ERRORS_SQL_BODY}\n"
                      "SELECT count(mae) AS publishers, avg(mae) AS mean_mae, median(mae) AS median_mae,\n"
                      "       avg(rmse) AS mean_rmse, median(rmse) AS median_rmse FROM errors WHERE mae IS NOT NULL")
@@ -120,7 +120,7 @@ def backtest_horizon_errors(spark: SparkSession, source, as_of=AS_OF) -> DataFra
     return ev.horizon_errors(backtest_pairs(shared_state(spark, source), as_of))
 
 
-HORIZON_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY}\n"
+HORIZON_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY}\n"
                       "SELECT horizon, count(*) AS forecasts, count(actual) AS pairs_with_actual,\n"
                       "       avg(abs(forecast_value - actual)) AS mae,\n"
                       "       sqrt(avg((forecast_value - actual) * (forecast_value - actual))) AS rmse\n"
@@ -138,7 +138,7 @@ def direct_estimate_baseline(spark: SparkSession, source, as_of=AS_OF, lag: int
 
 
 DIRECT_ESTIMATE_SQL = f"""WITH {CURRENT_STATE_CTE},
-{_drift_sql(3)}
+{drift_sql(3)}
 SELECT c.publisher_name, c.date, c.topsnap_views, d.forecast_value AS forecast_tvv,
        d.forecast_value * c.topsnap_views / 10000 AS direct_estimate_cad
 FROM current_state c JOIN drift d ON c.publisher_name = d.publisher_name AND c.date = d.forecast_date
@@ -159,7 +159,7 @@ def holdout_metrics(spark: SparkSession, source, as_of=AS_OF, lag: int = 6, sett
 
 
 HOLDOUT_METRICS_SQL = f"""WITH {CURRENT_STATE_CTE},
-{_drift_sql(6)},
+{drift_sql(6)},
 scored AS (
   SELECT c.revenue_cad * 0.5 AS y, d.forecast_value * c.topsnap_views / 10000 AS p
   FROM current_state c JOIN drift d ON c.publisher_name = d.publisher_name AND c.date = d.forecast_date
@@ -176,7 +176,7 @@ def imputed_share_check(spark: SparkSession, source, as_of=AS_OF, limit: float =
 
 
 IMPUTED_SHARE_SQL = f"""WITH {CURRENT_STATE_CTE},
-{_drift_sql(3)},
+{drift_sql(3)},
 {SPINE_SQL_BODY}
 SELECT publisher_name, count(*) AS spine_rows, count(*) FILTER (WHERE is_forecast) AS forecast_rows,
        CAST(count(*) FILTER (WHERE is_forecast) AS DOUBLE) / count(*) AS imputed_share,
@@ -272,7 +272,7 @@ report AS (
          CASE WHEN topsnap_views <> 0 THEN actual_ps_revenue_cad / topsnap_views * 10000 END AS actual_tvv
   FROM j)"""
 
-BASELINE_REPORT_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(3)},\n{SPINE_SQL_BODY},\n"
+BASELINE_REPORT_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(3)},\n{SPINE_SQL_BODY},\n"
                        f"{BASELINE_REPORT_SQL_BODY}\nSELECT * FROM report")
 
 
@@ -280,7 +280,7 @@ def estimated_daily_totals(spark: SparkSession, source, as_of=AS_OF, excluded=EX
     return rp.daily_totals(baseline_report_frame(spark, source, as_of, excluded))
 
 
-DAILY_TOTALS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{_drift_sql(3)},\n{SPINE_SQL_BODY},\n"
+DAILY_TOTALS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(3)},\n{SPINE_SQL_BODY},\n"
                     f"{BASELINE_REPORT_SQL_BODY}\n"
                     "SELECT date, count(*) AS rows, count(DISTINCT publisher_name) AS publishers,\n"
                     "       sum(estimated_revenue_cad) AS total_estimated_revenue_cad,\n"
@@ -312,7 +312,7 @@ NOWCAST_ACCURACY_SQL = f"""WITH {CURRENT_STATE_CTE},
 past AS (
   SELECT * FROM daily_metrics WHERE loaded_at < TIMESTAMPTZ '2026-06-20 09:00:00+00'
   QUALIFY row_number() OVER (PARTITION BY date, publisher_name ORDER BY loaded_at DESC) = 1),
-{_drift_sql(3, as_of="2026-06-20", source="past")},
+{drift_sql(3, as_of="2026-06-20", source="past")},
 est AS (
   SELECT d.publisher_name, d.forecast_date AS date, d.forecast_value * p.topsnap_views / 10000 AS estimate_cad
   FROM drift d JOIN past p ON p.publisher_name = d.publisher_name AND p.date = d.forecast_date

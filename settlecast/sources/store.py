@@ -100,13 +100,42 @@ class Store:
         newest version, which is also registered as a temporary view."""
         stored = self.replace_table(df, name)
         table, location = self.table_name(name), self.current("tables", name)
-        if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, path=location, source="parquet")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` USING parquet LOCATION '{location}'")
         self.spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(table)
         stored.createOrReplaceTempView(name)
         return self.spark.table(table)
 
+    # -- logs --------------------------------------------------------------
+    def _log_parts(self, name: str) -> list[tuple[str, str]]:
+        """The last entry and the folder of each part of a log, in order.
+
+        A part is named for the entry that it follows and for its own last one.
+        If two jobs appended the same entries, the part that reaches less far, or
+        comes second by name, is left out."""
+        folder, fs = self._files(self.path("logs", name))
+        paths = [status.getPath().toString() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        parts, after = [], "start"
+        found = sorted((path.rsplit("/", 1)[1].split("_")[:2], path) for path in paths if fs.exists(self._files(f"{path}/{COMPLETE}")[0]))
+        while following := [(last, path) for (first, last), path in found if first == after]:
+            after = max(last for last, _ in following)
+            parts.append(next(part for part in following if part[0] == after))
+        return parts
+
+    def logged_until(self, name: str) -> str | None:
+        """The last entry (such as an ISO date) that a log covers."""
+        parts = self._log_parts(name)
+        return parts[-1][0] if parts else None
+
+    def append_log(self, df: DataFrame, name: str, after: str | None, last: str) -> None:
+        """Add a part to a log: the entries after ``after`` up to ``last``.  A part whose writing failed never counts."""
+        path = f"{self.path('logs', name)}/{after or 'start'}_{last}_{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        self.complete(path)
+
+    def read_log(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*[path for _, path in self._log_parts(name)])
+
     # -- small JSON documents (run metadata) ---------------------------
     def write_json(self, name: str, payload: dict) -> None:
         path = self.new_version("meta", name)
