@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 import zlib
 from collections import Counter, defaultdict
 
@@ -94,6 +95,33 @@ def test_near_duplicates_of_odd_and_no_rows(spark):
     assert near_duplicates.near_duplicates(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    template = prose(5, 150).split()
+    pages = [" ".join(template + prose(1000 + i, 62).split()) for i in range(700)]      # similarity 0.55 to each other
+    pages[100] = pages[600].replace(pages[600].split()[-9], "new")
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(pages)], SCHEMA)
+    compared = []
+    comparing = near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda texts, distinct, groups, *a: compared.append(groups.count()) or comparing(texts, distinct, groups, *a))
+    found = {row.doc_id: (row.class_id, row.n_links) for row in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: (i, 0) for i in range(700)} | {100: (100, 1), 600: (100, 1)}
+    assert 2 <= compared[0] < 40
+
+
+def test_near_copies_are_found_in_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MEETING", 8)
+    template, texts = prose(5, 100).split(), []
+    for i in range(150):
+        own = template + prose(2000 + i, 100).split()
+        copy = list(own)
+        for place in (20, 70, 130):
+            copy[place] = "new"                 # 15 of 196 shingles change: a similarity of 0.86
+        texts += [" ".join(own), " ".join(copy)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    linked = sum(row.n_links == 1 and row.class_id == row.doc_id - row.doc_id % 2 for row in near_duplicates.near_duplicates(docs).collect())
+    assert linked >= 0.97 * len(texts)
+
+
 def test_prefix_shortens_until_recall():
     lengths = [near_duplicates.prefix_length(recall=recall) for recall in (0.5, 0.99, 0.999, 0.99999)]
     assert lengths == sorted(lengths, reverse=True) and lengths[0] == near_duplicates.LONGEST_PREFIX
@@ -345,3 +373,26 @@ def test_neighbours_against_all_distances(spark):
     assert len(found) == 300 and hits >= 0.9 * 300
     few = neighbours.nearest_neighbours(table.where("vec_id < 4"), table.where("vec_id = 0")).collect()
     assert len(few) == 3 and neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_pipeline_keeps_rows_without_ids_and_one_of_repeated_rows(spark):
+    folder = tempfile.mkdtemp(prefix="pipeline-")
+    texts = {name: prose(seed, 90) for seed, name in enumerate("abcdef")}
+    near = texts["a"].split()
+    near[40] = "new"
+    rows = [(None, texts["b"]), (None, texts["c"]), (1, texts["a"]), (1, texts["a"]), (2, texts["a"]), (3, " ".join(near)), (4, texts["d"]),
+            (4, texts["e"]), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "en" if n % 2 else None, "web" if n % 3 else None, None) for n, (i, t) in enumerate(rows)], SCHEMA)
+    docs.withColumn("row", F.lit("extra")).write.parquet(f"{folder}/documents.parquet")
+    exact = corpus_pipeline.one_of_each_text(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert exact.columns == [*docs.columns, "row"]
+    assert Counter(row.text for row in exact.where("text > ''").collect()) == Counter([*(texts[name] for name in "abcde"), " ".join(near)])
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert Counter(row.doc_id for row in packed if row.start == 0 and row.doc_id != 3 and row.doc_id != 1) == Counter([None, None, 4, 4])
+    assert len({row.doc_id for row in packed} & {1, 3}) == 1
+
+
+def test_pipeline_of_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="pipeline-")
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
