@@ -8,6 +8,7 @@ stages can also be run one by one; all but the last return the columns of
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from settlecast.llm import exact_dedup, language, mixing, near_duplicates, packi
 from settlecast.llm.common import checkpoint_folder
 
 MIX_ORDER = ("mix_slot", "mix_order")
+ROW = "_row_in_table"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,15 +33,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, the one with the smallest id."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of documents with the same text, the first row."""
+    return chosen_rows(docs, lambda rows: exact_dedup.exact_duplicates(rows, id_col=ROW).where("kept"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of near copies, the first row."""
+    return chosen_rows(docs, lambda rows: near_duplicates.near_duplicates(rows, id_col=ROW).where(f"{ROW} = class_id"))
+
+
+def chosen_rows(docs: DataFrame, choose: Callable) -> DataFrame:
+    """The rows that ``choose`` keeps, told apart by their place in the table.
+
+    Document ids may be null or repeat; a row's place in the stored table does not."""
+    placed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return placed.join(choose(placed.select(ROW, "text")).select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
