@@ -79,8 +79,13 @@ def backtest_pairs(st: DataFrame, as_of=AS_OF, lag: int = 6, actual_lag: int = 3
             .withColumn("horizon", (F.datediff("forecast_date", origin) + 1).cast("int")))
 
 
+def recent_rates(spark: SparkSession, source, as_of=AS_OF, days: int = 126) -> DataFrame:
+    """Views and revenue of the days that a backtest reads: the fit window and the lag before it."""
+    return shared_state(spark, source, since=as_date(as_of) - dt.timedelta(days=days), values=["topsnap_views", "revenue_cad"])
+
+
 def naive_forecast_frame(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
-    pairs = backtest_pairs(shared_state(spark, source), as_of)
+    pairs = backtest_pairs(recent_rates(spark, source, as_of), as_of)
     return ev.forecast_errors(pairs).orderBy(F.col("mae").asc_nulls_last(), "publisher_name")
 
 
@@ -117,7 +122,7 @@ ERROR_SUMMARY_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(6)},\n{BACKTEST_PAI
 
 
 def backtest_horizon_errors(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
-    return ev.horizon_errors(backtest_pairs(shared_state(spark, source), as_of))
+    return ev.horizon_errors(backtest_pairs(recent_rates(spark, source, as_of), as_of))
 
 
 HORIZON_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(6)},\n{BACKTEST_PAIRS_SQL_BODY}\n"
@@ -128,7 +133,7 @@ HORIZON_ERRORS_SQL = (f"WITH {CURRENT_STATE_CTE},\n{drift_sql(6)},\n{BACKTEST_PA
 
 
 def direct_estimate_baseline(spark: SparkSession, source, as_of=AS_OF, lag: int = 3) -> DataFrame:
-    st = shared_state(spark, source)
+    st = recent_rates(spark, source, as_of)
     fc = drift_frame(st, as_of, lag).select("publisher_name", F.col("forecast_date").alias("date"),
                                             F.col("forecast_value").alias("forecast_tvv"))
     rows = st.where((F.col("date") >= days_before(as_of, lag)) & (F.col("date") < F.lit(as_date(as_of)))
@@ -147,7 +152,7 @@ WHERE c.date >= DATE '2026-06-28' AND c.date < DATE '2026-07-01' AND c.topsnap_v
 
 def holdout_metrics(spark: SparkSession, source, as_of=AS_OF, lag: int = 6, settle_lag: int = 3) -> DataFrame:
     """The direct estimate on the backtest days, scored against settled revenue."""
-    st = shared_state(spark, source)
+    st = recent_rates(spark, source, as_of)
     fc = drift_frame(st, as_of, lag).select("publisher_name", F.col("forecast_date").alias("date"),
                                             "forecast_value")
     rows = st.where(lagged_window("date", as_of, settle_lag, lag - settle_lag)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlecast.functions.rates import AS_OF
 from settlecast.operators.deliveries import current_state
@@ -33,7 +34,8 @@ def state(spark: SparkSession, source) -> DataFrame:
     return current_state(tables(spark, source).daily_metrics())
 
 
-def shared_state(spark: SparkSession, source, store: Store | None = None) -> DataFrame:
+def shared_state(spark: SparkSession, source, store: Store | None = None, since: dt.date | None = None,
+                 values: list[str] | None = None) -> DataFrame:
     """The current state computed once and checkpointed, for jobs that read
     it several times.
 
@@ -41,19 +43,23 @@ def shared_state(spark: SparkSession, source, store: Store | None = None) -> Dat
     aggregate, so Spark could not reuse the shuffle and would scan and
     aggregate the delivery log once per consumer.  The checkpoint goes to the
     session's checkpoint folder (one is named under the store only when the
-    session has none) and also cuts the lineage.
+    session has none) and also cuts the lineage.  ``since`` and ``values``
+    limit it to the days and columns that the job reads.
     """
     if store is None:
         store = Store.for_source(spark, source.name if isinstance(source, Tables) else source)
     store.ensure_checkpoint_dir()
-    return state(spark, source).checkpoint(eager=True)
+    log = tables(spark, source).daily_metrics()
+    if since is not None:
+        log = log.where(F.col("date") >= F.lit(since))
+    return current_state(log, values=values).checkpoint(eager=True)
 
 
 def store_for(spark: SparkSession, source, as_of=None, store: Store | None = None) -> Store:
-    if store is not None:
-        return store
-    label = source.name if isinstance(source, Tables) else source
-    return Store.for_source(spark, label)
+    """The given store, or the one of the source; with ``as_of`` the part of it for that day."""
+    if store is None:
+        store = Store.for_source(spark, source.name if isinstance(source, Tables) else source)
+    return store if as_of is None else store.for_day(as_date(as_of))
 
 
 # The current state written for DuckDB: one row per key, the latest delivery.

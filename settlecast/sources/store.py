@@ -15,12 +15,14 @@ Older versions stay until the storage's own retention removes them.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import os
 import re
 import time
 import uuid
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +39,26 @@ class Store:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = warehouse.rstrip("/") + "/settlecast"
         self.root = root.rstrip("/")
+        self.day: dt.date | None = None        # the reporting day it was asked for, see for_day
         self.namespace = re.sub(r"[^A-Za-z0-9_]+", "_", namespace).strip("_") or "default"
 
+    def for_day(self, day: dt.date) -> "Store":
+        """The store that a job for ``day`` reads and writes.
+
+        The newest day that ever asked is production's.  An earlier one gets a
+        namespace of its own, so a report for last month neither replaces
+        today's report and models nor uses models that have seen later days."""
+        if self.day is not None:
+            return self
+        newest = (self.read_json("production_day") or {}).get("day", "")
+        if day.isoformat() > newest:
+            self.write_json("production_day", {"day": day.isoformat()})
+        own = copy(self)
+        own.day = day
+        if day.isoformat() < newest:
+            own.namespace = f"{self.namespace}_{day:%Y%m%d}"
+        return own
+
     @classmethod
     def for_source(cls, spark: SparkSession, source: str, *parts) -> "Store":
         """A namespace derived from a source location, the library version
