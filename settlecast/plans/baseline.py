@@ -86,11 +86,11 @@ def recent_rates(spark: SparkSession, source, as_of=AS_OF, days: int = 126) -> D
 
 def naive_forecast_frame(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
     pairs = backtest_pairs(recent_rates(spark, source, as_of), as_of)
-    return ev.forecast_errors(pairs).orderBy(F.col("mae").asc_nulls_last(), "publisher_name")
+    return ev.forecast_errors(pairs)
 
 
 def naive_forecast_errors(spark: SparkSession, source, as_of=AS_OF) -> DataFrame:
-    return naive_forecast_frame(spark, source, as_of)
+    return naive_forecast_frame(spark, source, as_of).orderBy(F.col("mae").asc_nulls_last(), "publisher_name")
 
 
 BACKTEST_PAIRS_SQL_BODY = """pairs AS (
