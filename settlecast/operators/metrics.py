@@ -45,6 +45,12 @@ def plain_rate_rows(state: DataFrame, as_of=AS_OF, lag: int = 3, days: int | Non
             .select("date", "publisher_name", plain_rate(net_revenue()).alias("tvv")))
 
 
+def rates_and_actuals(state: DataFrame) -> DataFrame:
+    """What a forecaster learns from, ``tvv``, beside what its forecasts are held against, ``actual``."""
+    net = net_revenue()
+    return state.select("date", "publisher_name", guarded_rate(net).alias("tvv"), plain_rate(net).alias("actual"))
+
+
 def positive(*cols):
     cond = None
     for c in cols:

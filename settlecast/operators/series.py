@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SERIES = "publisher_name"
 MAD_SCALE = 1.4826      # MAD to standard deviation under normal noise
 SPIKE_SIGMAS = 3.0      # Hampel threshold in robust standard deviations
+NEWEST_STEP = 4         # days that a shift at the end of a series must have lasted
 
 
 def _ordered(id_col: str = SERIES):
@@ -79,26 +80,32 @@ def adjust_steps(series: DataFrame, value: str = "tvv", span: int = 7, sigmas: f
     within ``span`` rows either side and exceeds ``sigmas`` standard errors of
     a difference of two such means, and when the change on the day itself
     stands out from normal daily changes.  So a steady trend has no steps.
+    At the end of a series, where fewer than ``span`` rows follow, the mean of
+    at least ``NEWEST_STEP`` rows is held against a threshold that is higher
+    the fewer they are, and no row before may
+    reach the rows after, so that a short spike is not taken for a new level.
     ``step_change`` holds the jump on step days; every earlier point is shifted
     by the sum of the jumps after it, so the series ends at its latest level.
     """
     w = _ordered(id_col)
-    near = w.rowsBetween(-span, span)
+    near, before, after = w.rowsBetween(-span, span), w.rowsBetween(-span, -1), w.rowsBetween(0, span - 1)
     whole = Window.partitionBy(id_col)
     out = (series
-           .withColumn("_b", F.avg(value).over(w.rowsBetween(-span, -1)))
-           .withColumn("_nb", F.count(value).over(w.rowsBetween(-span, -1)))
-           .withColumn("_a", F.avg(value).over(w.rowsBetween(0, span - 1)))
-           .withColumn("_na", F.count(value).over(w.rowsBetween(0, span - 1)))
+           .withColumn("_b", F.avg(value).over(before)).withColumn("_nb", F.count(value).over(before))
+           .withColumn("_a", F.avg(value).over(after)).withColumn("_na", F.count(value).over(after))
+           .withColumn("_up", F.min(value).over(after) - F.max(value).over(before))
+           .withColumn("_down", F.min(value).over(before) - F.max(value).over(after))
            .withColumn("_change", F.col(value) - F.lag(value).over(w)))
     others = F.count("_change").over(near) - 1
     out = out.withColumn("_slope", F.when(others > 0, (F.sum("_change").over(near) - F.col("_change")) / others))
     out = out.withColumn("_own", F.abs(F.col("_change") - F.col("_slope")))
     out = out.withColumn("_noise", F.percentile("_own", 0.5).over(whole) * F.lit(MAD_SCALE))
-    full = (F.col("_nb") == span) & (F.col("_na") == span)
-    out = out.withColumn("_jump", F.when(full, F.col("_a") - F.col("_b") - span * F.col("_slope")))
+    apart = F.greatest("_up", "_down") > 0
+    seen = (F.col("_nb") == span) & ((F.col("_na") == span) | ((F.col("_na") >= NEWEST_STEP) & apart))
+    between = (F.col("_na") + span) / 2      # rows from the middle of those before to the middle of those after
+    out = out.withColumn("_jump", F.when(seen, F.col("_a") - F.col("_b") - between * F.col("_slope")))
     rounding = F.lit(1e-9) * F.greatest(F.abs("_a"), F.abs("_b"))
-    threshold = F.lit(sigmas / span ** 0.5) * F.col("_noise") + rounding
+    threshold = F.lit(sigmas) / F.sqrt("_na") * F.col("_noise") + rounding
     stands_out = F.col("_own") > F.lit(3.0) * F.col("_noise") + rounding
     out = out.withColumn("_size", F.when(stands_out, F.abs("_jump")))
     is_step = (F.col("_size") == F.max("_size").over(near)) & (F.col("_size") > threshold)
@@ -106,7 +113,7 @@ def adjust_steps(series: DataFrame, value: str = "tvv", span: int = 7, sigmas: f
     later = w.rowsBetween(1, Window.unboundedFollowing)
     shift = F.coalesce(F.sum("step_change").over(later), F.lit(0.0))
     return (out.withColumn(f"{value}_adjusted", F.col(value) + shift)
-            .drop("_b", "_nb", "_a", "_na", "_change", "_slope", "_own", "_noise", "_jump", "_size"))
+            .drop("_b", "_nb", "_a", "_na", "_up", "_down", "_change", "_slope", "_own", "_noise", "_jump", "_size"))
 
 
 def smooth_trend(series: DataFrame, value: str = "tvv", id_col: str = SERIES) -> DataFrame:

@@ -162,3 +162,44 @@ def test_a_planted_quarterly_season_changes_the_forecast(spark):
         out = fp.tvv_forecaster_refit(spark, t, AS_OF, store=Store(spark, f"quarter_{period}"), seasonal_period=period)
         found[period] = out.agg(F.avg("forecast_value")).first()[0]
     assert abs(found[91] - 7) < 0.4 and abs(found[None] - 3) < 0.4
+
+
+def test_a_model_moved_to_its_own_window_forecasts_the_same():
+    rng = np.random.default_rng(8)
+    y = np.zeros(90)
+    for t in range(2, 90):
+        y[t] = 1 + 0.6 * y[t - 1] + rng.normal()
+    for series in (y, np.cumsum(y), y[:12], y[:3], np.full(20, 2.0)):
+        model = arima.fit_series(series)
+        moved = {**model, **arima.moved_to(model, series)}
+        ahead = [arima.forecast_model(m["p"], m["d"], m["q"], m["constant"], m["ar"], m["ma"], m["sigma2"],
+                                      m["tail_values"], m["tail_residuals"], 3)[0] for m in (model, moved)]
+        assert np.allclose(*ahead)
+
+
+def test_bounds_hold_nine_in_ten_later_values(spark, medium):
+    from settlecast.plans import forecasting as fp
+    from settlecast.sources.store import Store
+
+    pairs = covered = 0
+    for day in (AS_OF, AS_OF - dt.timedelta(days=30), AS_OF - dt.timedelta(days=60)):
+        found = fp.backtest_interval_coverage(spark, medium, day, Store(spark, f"bounds_{day}")).agg(
+            F.sum("pairs").alias("pairs"), F.sum("covered").alias("covered")).first()
+        pairs, covered = pairs + found.pairs, covered + found.covered
+    assert pairs > 150 and 0.84 <= covered / pairs <= 0.96
+
+
+def test_widths_come_from_past_errors_and_never_narrow(spark):
+    rows = [(h, e / 10 * scale) for h, scale in ((1, 2.0), (2, 1.0), (3, 3.0)) for e in range(1, 101)]
+    errors = spark.createDataFrame(rows, "horizon int, error double")
+    assert fc.interval_widths(errors) == [18.0, 18.0, 27.0]
+    assert fc.interval_widths(errors.where("error < 0.5")) == [arima.Z_90] * 3      # too few to measure
+
+
+def test_origins_reach_back_over_the_whole_log(spark, small):
+    from settlecast.plans import forecasting as fp
+
+    rolled = fp.rolling_origin_backtest(spark, small).collect()
+    origins = sorted({r.origin for r in rolled})
+    assert len(origins) > 80 and len(rolled) == 3 * len(origins)
+    assert origins[-1] == AS_OF - dt.timedelta(days=6) and all((b - a).days == 7 for a, b in zip(origins, origins[1:]))

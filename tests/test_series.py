@@ -95,3 +95,29 @@ def test_a_steady_trend_has_no_steps_and_goes_on(spark):
 def test_a_shift_on_a_trend_is_one_step(spark):
     steps = sr.adjust_steps(_line_with(spark, 20.0)).where("step_change <> 0").collect()
     assert [(r.date, round(r.step_change, 6)) for r in steps] == [(dt.date(2026, 2, 10), 20.0)]
+
+
+def _newest(spark, tail):
+    level = [3.0 + 0.05 * ((i * 3) % 7 - 3) for i in range(90)]
+    return _series(spark, level[:-len(tail)] + tail)
+
+
+def _next_days(series):
+    from settlecast.operators import forecaster as fc
+
+    models = fc.fit(fc.prepare(series))
+    return [r.forecast_value for r in fc.forecast(models, dt.date(2026, 4, 1), 3).collect()]
+
+
+def test_a_shift_four_days_before_the_end_moves_the_forecast(spark):
+    series = _newest(spark, [6.1, 5.9, 6.0, 6.05])
+    steps = sr.adjust_steps(series).where("step_change <> 0").collect()
+    assert [r.date for r in steps] == [dt.date(2026, 3, 28)] and abs(steps[0].step_change - 3) < 0.3
+    assert all(abs(value - 6) < 0.3 for value in _next_days(series))
+
+
+def test_a_short_spike_near_the_end_is_no_step(spark):
+    for tail in ([6.1, 5.9, 3.0, 3.05], [6.1, 5.9, 3.0, 3.05, 3.0, 2.95], [6.1, 5.9]):
+        series = _newest(spark, tail)
+        assert sr.adjust_steps(series).where("step_change <> 0").count() == 0
+    assert all(abs(value - 3) < 0.3 for value in _next_days(_newest(spark, [6.1, 5.9, 3.0, 3.05, 3.0])))
