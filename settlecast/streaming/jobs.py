@@ -3,12 +3,13 @@ has arrived (``availableNow``) and return the resulting table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.functions.rates import AS_OF, days_before
 from settlecast.operators.deliveries import METRIC_COLUMNS
 from settlecast.plans.common import as_date, store_for, tables
+from settlecast.plans.reporting import revenue_report_frame
 from settlecast.streaming.upsert import (
     delivery_stream, latest_per_key, log_rows, maybe_snapshot, read_current, start_upsert,
 )
@@ -71,60 +72,23 @@ def overdue_settlement_watch(spark: SparkSession, source, as_of=AS_OF, lag: int
         "publisher_name", "date", "revenue_cad", "loaded_at", F.datediff(origin, F.col("date")).cast("int").alias("days_overdue"))
 
 
-def _newest_report_rows(rows: DataFrame) -> DataFrame:
-    newest = F.max("batch_id").over(Window.partitionBy("publisher_name", "date"))
-    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
-
-
-def _report_sink(spark, source, path: str, as_of, excluded, store, compact_every: int = 20):
-    from settlecast.operators import metrics as mt
-    from settlecast.operators import report as rp
-    from settlecast.plans.forecasting import production_forecasts
-    from settlecast.plans.regression import load_finalist
-
-    t = tables(spark, source)
-    model = load_finalist(spark, source, "model_1", as_of, store)
-    fc_all = production_forecasts(spark, source, as_of, store).select(
-        "publisher_name", F.to_date("forecast_timestamp").alias("date"), F.col("forecast_value").alias("tvv"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*METRIC_COLUMNS).persist()
-        keys = changed.select("publisher_name", "date")
-        fc = fc_all.join(keys, ["publisher_name", "date"], "left_semi") if batch_id > 0 else fc_all
-        spine = rp.rate_spine(fc, changed, as_of, 3)
-        actual = mt.enriched(changed, t.publisher_profile(), t.revenue_share(), t.exchange_rates())
-        scored = model.transform(rp.attach_actuals(spine, actual))
-        rows = rp.report_rows(scored, as_of, 3, excluded=excluded).withColumn("_present", F.lit(True))
-        # keys touched by this batch that no longer produce a row leave the report
-        gone = keys.join(rows.select("publisher_name", "date"), ["publisher_name", "date"], "left_anti")
-        tombstones = gone.select(*[F.col(c) if c in ("publisher_name", "date") else F.lit(None).cast(
-            rows.schema[c].dataType).alias(c) for c in rows.columns if c != "_present"],
-            F.lit(False).alias("_present"))
-        rows.unionByName(tombstones).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        changed.unpersist()
-        maybe_snapshot(spark, path, batch_id, compact_every, _newest_report_rows)
-    return sink
-
-
 def report_stream_refresh(spark: SparkSession, source, as_of=AS_OF, excluded=(), store=None,
                           max_files_per_trigger: int | None = None, stream_path: str | None = None,
                           compact_every: int = 20) -> DataFrame:
-    """The reconciled report kept current from the stream of current-state
-    changes: each batch recomputes report rows only for the publisher-days it
-    touched, scored with the stored forecaster and model_1, and marks touched
-    days that no longer belong to the report.  Reading takes, per
-    publisher-day, the rows of the latest batch that touched it."""
-    as_of = as_date(as_of)
-    st, table, checkpoint = _paths(spark, source, f"report_refresh_{as_of}", as_of, store)
-    path = stream_path or tables(spark, source).path("daily_metrics")
-    stream = latest_per_key(delivery_stream(spark, path, max_files_per_trigger))
-    query = (stream.writeStream.outputMode("update")
-             .foreachBatch(_report_sink(spark, source, table, as_of, excluded, st, compact_every))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """The reconciled report kept current from the stream of deliveries.
+
+    The stream maintains the latest delivery per publisher-day and knows no
+    reporting day, so it runs on over midnight: each refresh, on the same or a
+    later day, reads only the files that came since the one before.  The day's
+    window, models, statements and reconciliation are applied on reading."""
+    st, table, checkpoint = _paths(spark, source, "report_metrics", as_of, store)
+    query = start_upsert(spark, stream_path or tables(spark, source).path("daily_metrics"), table, checkpoint,
+                         max_files_per_trigger=max_files_per_trigger, compact_every=compact_every)
     query.awaitTermination()
-    rows = _newest_report_rows(log_rows(spark, table))
-    return (rows.where(F.col("_present")).drop("batch_id", "_present")
-            .orderBy(F.col("date").desc(), "publisher_name"))
+    st.ensure_checkpoint_dir()
+    current = read_current(spark, table).checkpoint()
+    report = revenue_report_frame(spark, source, as_of, excluded, st, current)
+    return report.orderBy(F.col("date").desc(), "publisher_name")
 
 
 # The upserted table equals the batch latest-delivery state.

@@ -86,3 +86,25 @@ def test_watch_list_follows_settlements_across_batches(spark, small):
                                    compact_every=1)
     want = ingest.overdue_settlement_rows(current_state(raw))
     assert canon([tuple(r) for r in got.collect()]) == canon([tuple(r) for r in want.collect()])
+
+
+def test_the_report_stream_goes_on_over_midnight(spark, small):
+    import datetime as dt
+
+    from settlecast.plans.reporting import revenue_report_frame
+    from settlecast.sources.store import Store
+    from settlecast.streaming.jobs import report_stream_refresh
+
+    raw = read_declared(spark, os.path.join(small, "daily_metrics.parquet"), DAILY_METRICS_SCHEMA)
+    today = dt.date(2026, 7, 1)
+    late = F.col("loaded_at") >= F.lit(dt.datetime(2026, 6, 30, 9, tzinfo=dt.timezone.utc))
+    landing = tempfile.mkdtemp(prefix="midnight-stream-test-")
+    store = Store(spark, "midnight_test")
+    for day, part in ((today - dt.timedelta(days=1), raw.where(~late)), (today, raw.where(late))):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        streamed = report_stream_refresh(spark, small, day, store=store, stream_path=landing)
+    batches = spark.read.parquet(store.path("streams", "report_metrics") + "/table")
+    new_keys = raw.where(late).select("date", "publisher_name").distinct().count()
+    assert batches.where("batch_id = 1").count() == new_keys < batches.where("batch_id = 0").count()
+    batch = revenue_report_frame(spark, small, today, store=store)
+    assert canon([tuple(r) for r in streamed.collect()]) == canon([tuple(r) for r in batch.collect()])
