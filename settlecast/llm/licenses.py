@@ -182,8 +182,10 @@ def license_detections(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     confidence, first_word, end_word``, words counted from 0.
 
     A text is matched as a whole.  Null and empty texts have none, and neither
-    has a row whose id is null.  Rows that repeat an id count as one document."""
-    return _detections(_worded_texts(docs, id_col, text_col).where(_gated("words"))).withColumnRenamed("id", id_col)
+    has a row whose id is null.  A repeated row repeats its detections."""
+    texts = _worded_texts(docs, id_col, text_col).where(_gated("words") & F.col("id").isNotNull())
+    found = _detections(texts.select(F.struct(F.monotonically_increasing_id(), "id").alias("id"), "words"))
+    return found.withColumn("id", F.col("id.id")).withColumnRenamed("id", id_col)
 
 
 def _detections(texts: DataFrame) -> DataFrame:
@@ -215,17 +217,18 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per row of ``docs``: its number of words, the places of the base
     phrases with their labels, all labels found and the best confidence.
 
-    Null counts as empty: no words, no labels, score 0."""
+    Null counts as empty: no words, no labels, score 0.  Every row is read by
+    itself, so rows that repeat an id, or have none, get the labels of their own text."""
     texts = _worded_texts(docs, id_col, text_col)
-    texts = materialised(texts.select("id", F.greatest(_gaps(F.col("words")) - 1, F.lit(0)).cast("long").alias("n_words"),
+    texts = materialised(texts.select("id", F.monotonically_increasing_id().alias("row"), F.greatest(_gaps(F.col("words")) - 1, F.lit(0)).cast("long").alias("n_words"),
                                       F.when(_gated("words"), F.col("words")).alias("words")))
-    found = _detections(texts.where("words IS NOT NULL")).groupBy("id").agg(
-        F.collect_set("label").alias("found"), F.max("confidence").alias("best"), F.count("*").alias("n_detections"))
-    rows = texts.select("id", "n_words", F.split(F.trim("words"), " ").alias("words"))
-    rows = rows.select("id", "n_words", *[_places(phrase).alias(label) for phrase, label in BASE.items()])
+    found = _detections(texts.where("words IS NOT NULL").select(F.col("row").alias("id"), "words")).groupBy("id").agg(
+        F.collect_set("label").alias("found"), F.max("confidence").alias("best"), F.count("*").alias("n_detections")).withColumnRenamed("id", "row")
+    rows = texts.select("id", "row", "n_words", F.split(F.trim("words"), " ").alias("words"))
+    rows = rows.select("id", "row", "n_words", *[_places(phrase).alias(label) for phrase, label in BASE.items()])
     places = F.concat(*[F.coalesce(F.col(label), F.array().cast("array<int>")) for label in BASE.values()])
     base = F.filter(F.array(*[F.when(F.size(label) > 0, F.lit(label)) for label in BASE.values()]), F.isnotnull)
-    rows = rows.select("id", "n_words", places.alias("places"), base.alias("base")).join(found, "id", "left")
+    rows = rows.select("id", "row", "n_words", places.alias("places"), base.alias("base")).join(found, "row", "left")
     labels = F.array_sort(F.array_union("base", F.coalesce("found", F.array().cast("array<string>"))))
     return rows.select(
         F.col("id").alias(id_col), "n_words", F.size("places").cast("long").alias("n_base"),

@@ -396,3 +396,15 @@ def test_pipeline_of_an_empty_table(spark):
     folder = tempfile.mkdtemp(prefix="pipeline-")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_repeated_rows_get_the_license_labels_of_their_own_text(spark):
+    mpl, gpl = "Mozilla Public License 2.0", "GNU General Public License version 2"
+    docs = spark.createDataFrame([(1, mpl), (1, mpl), (1, gpl), (2, mpl), (None, mpl), (None, None)], "doc_id int, text string")
+    alone = {text: licenses.license_scan(docs.where(F.col("text") == text).limit(1)).first().labels for text in (mpl, gpl)}
+    found = [(row.doc_id, row.labels) for row in licenses.license_scan(docs).collect()]
+    assert alone[mpl] == "mpl-2.0"
+    assert sorted(found, key=str) == sorted([(1, alone[mpl]), (1, alone[mpl]), (1, alone[gpl]), (2, alone[mpl]),
+                                            (None, alone[mpl]), (None, "")], key=str)
+    places = licenses.license_detections(docs).groupBy("doc_id", "label", "first_word").count().collect()
+    assert {(row.doc_id, row.label): row["count"] for row in places}[1, "mpl-2.0"] == 2 and None not in {r.doc_id for r in places}
