@@ -2,11 +2,10 @@
 
 Each text is the set of its runs of five words, and its signature has a few
 MinHash values for each of several prefix trees (an LSH forest).  In each tree
-the signatures are sorted, so a text stands beside those with which it shares
-the longest prefix.  Matched prefixes start at full length and are shortened
-until a pair at the threshold meets in some tree with the target recall; where
-so many texts share the short prefix that they do not fit one comparison, each
-text meets only its neighbours in the sorted tree, which share longer ones.
+texts with the same prefix meet.  Prefixes start at full length and are shortened
+until a pair at the threshold meets in some tree with the target recall.  All
+texts that share such a prefix meet; where they do not fit one comparison, they
+are dealt into blocks, and every two blocks meet in a comparison of their own.
 
 Texts that meet are compared by their whole signatures first.  Those that may be
 similar form groups, and inside a group every pair is compared exactly on its
@@ -24,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.llm.common import connected_components, materialised
@@ -34,7 +33,8 @@ SHINGLE = 5
 THRESHOLD = 0.8
 TREES = 25
 LONGEST_PREFIX = 10
-MEETING = 64           # texts that are compared at once where they share a prefix
+MEETING = 64           # texts that share a prefix and are compared beside other such groups in one task
+CROWD = 512            # texts of a larger such group that one side of a comparison holds
 DOUBT = 0.12           # how far below the threshold two signatures may agree and still be compared exactly
 RECALL = 0.999
 BLOCK = 512            # texts of a group that one side of a comparison holds
@@ -110,36 +110,54 @@ def _met(distinct: DataFrame, length: int, threshold: float) -> DataFrame:
     """Links ``a, b`` between texts that meet in a tree and whose signatures agree well enough."""
     trees = F.sequence(F.lit(0), F.lit(TREES - 1))
     rows = distinct.select("id", "signature", F.explode(trees).alias("tree"))
-    path = F.substring("signature", F.col("tree") * LONGEST_PREFIX + 1, F.lit(LONGEST_PREFIX))
-    rows = rows.select("id", "tree", F.substring(path, 1, length).alias("prefix"), path.alias("path"))
+    prefix = F.substring("signature", F.col("tree") * LONGEST_PREFIX + 1, F.lit(length))
+    rows = rows.select("id", "tree", prefix.alias("prefix"))
     shared = rows.groupBy("tree", "prefix").agg(F.count("*").alias("n")).where("n > 1")
-    order = Window.partitionBy("tree", "prefix").orderBy("path", "id")
-    placed = rows.join(shared, ["tree", "prefix"]).withColumn("place", F.floor((F.row_number().over(order) - 1) / (MEETING // 2)))
-    # Crowded prefixes: every text sits in two meetings, each with half of the next one's texts.
-    seats = F.when(F.col("n") <= MEETING, F.array(F.lit(0).cast("long"))).otherwise(F.array("place", F.col("place") + 1))
-    meetings = placed.withColumn("seat", F.explode(seats)).groupBy("tree", "prefix", "seat").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    meetings = meetings.where(F.size("ids") > 1).select("ids").distinct()
+    placed = materialised(rows.join(shared, ["tree", "prefix"]))
+    meetings = placed.where(F.col("n") <= MEETING).groupBy("tree", "prefix").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    meetings = meetings.select("ids").distinct()
     members = meetings.select(F.xxhash64("ids").alias("meeting"), F.explode("ids").alias("id")).join(distinct.select("id", "signature"), "id")
     members = members.groupBy("meeting").agg(F.collect_list(F.struct("id", "signature")).alias("own"))
     members = members.select(F.col("own.id").alias("ids"), F.col("own.signature").alias("signatures"))
-    return members.mapInArrow(_agreeing(threshold - DOUBT), "a bigint, b bigint")
+    met = members.mapInArrow(_agreeing(threshold - DOUBT), "a bigint, b bigint")
+    return met.union(_met_in_crowds(placed.where(F.col("n") > MEETING), distinct, threshold))
+
+
+def _met_in_crowds(placed: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """The same links for prefixes that many texts share: every two blocks of such texts are a meeting of their own."""
+    blocks = F.ceil(F.col("n") / CROWD).cast("int")
+    placed = placed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE array_remove(sequence(0, blocks - 1), block) END")
+    seats = placed.withColumn("other", F.explode(others)).select(
+        "id", "tree", "prefix", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def link(table: pa.Table) -> pa.Table:
+        a, b = _links(table["id"].to_numpy(), table["signature"].to_pylist(), threshold - DOUBT).T
+        return pa.table({"a": a, "b": b})
+
+    return seats.join(distinct.select("id", "signature"), "id").groupBy("tree", "prefix", "low", "high").applyInArrow(link, "a bigint, b bigint")
 
 
 def _agreeing(least: float) -> Callable:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [np.zeros((0, 2), dtype=np.int64)]
-            for ids, signatures in zip(batch["ids"].to_pylist(), batch["signatures"].to_pylist()):
-                ids = np.array(ids)
-                values = np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(ids), -1)
-                agree = np.stack([(values == own).mean(axis=1) for own in values]) >= least
-                low = _smallest_reached(agree, ids)
-                links.append(np.stack([ids, low], axis=1)[low != ids])
+            links += [_links(np.array(ids.as_py()), own.as_py(), least) for ids, own in zip(batch["ids"], batch["signatures"])]
             a, b = np.concatenate(links).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return link
 
 
+def _links(ids: np.ndarray, signatures: list[bytes], least: float) -> np.ndarray:
+    """Each text that agrees with a smaller one, and the smallest id that such links lead to."""
+    values = np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(ids), -1)
+    agree = np.zeros((len(ids), len(ids)), dtype=np.uint8)        # a signature has fewer than 256 values
+    for column in np.ascontiguousarray(values.T):
+        agree += column[:, None] == column
+    low = _smallest_reached(agree >= least * values.shape[1], ids)
+    return np.stack([ids, low], axis=1)[low != ids]
+
+
 def _compared(texts: DataFrame, distinct: DataFrame, groups: DataFrame, threshold: float, shingle: int) -> DataFrame:
     """``id, low, links`` for texts with links: a smaller id of the same group, or the own one, and the linked rows."""
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))

@@ -122,6 +122,21 @@ def test_near_copies_are_found_in_a_crowd(spark, monkeypatch):
     assert linked >= 0.97 * len(texts)
 
 
+def test_all_texts_of_a_crowded_prefix_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MEETING", 8)
+    monkeypatch.setattr(near_duplicates, "CROWD", 16)
+    draw = np.random.default_rng(3)
+    # made-up signatures that all begin alike in every tree; only texts i and i + 100 agree in the other values
+    own = draw.integers(0, 256, (100, near_duplicates.TREES, near_duplicates.LONGEST_PREFIX), dtype=np.uint8)
+    own[:, :, :2] = 7
+    both = np.concatenate([own, own])
+    both[100:, :, 2] += 1                                   # sorted by their values, they are far apart
+    both[:100, :, 2] = draw.integers(0, 256, (100, near_duplicates.TREES))
+    rows = [(i, values.tobytes()) for i, values in enumerate(both)]
+    met = near_duplicates._met(spark.createDataFrame(rows, "id long, signature binary"), 2, 0.8)
+    assert {tuple(row) for row in met.collect()} == {(i + 100, i) for i in range(100)}
+
+
 def test_prefix_shortens_until_recall():
     lengths = [near_duplicates.prefix_length(recall=recall) for recall in (0.5, 0.99, 0.999, 0.99999)]
     assert lengths == sorted(lengths, reverse=True) and lengths[0] == near_duplicates.LONGEST_PREFIX
