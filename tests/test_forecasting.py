@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from settlecast.operators import arima
@@ -203,3 +204,21 @@ def test_origins_reach_back_over_the_whole_log(spark, small):
     origins = sorted({r.origin for r in rolled})
     assert len(origins) > 80 and len(rolled) == 3 * len(origins)
     assert origins[-1] == AS_OF - dt.timedelta(days=6) and all((b - a).days == 7 for a, b in zip(origins, origins[1:]))
+
+
+@pytest.mark.parametrize("p, q", [(0, 1), (2, 2), (1, 3), (0, 4), (0, 5)])
+def test_residuals_follow_the_recursion(p, q):
+    draw = np.random.default_rng(p + q)
+    w, (mu, *coefs) = draw.normal(size=40), draw.uniform(-0.4, 0.4, 1 + p + q)
+    phi, theta, expected = coefs[:p], coefs[p:], np.zeros(40)
+    for t in range(p, 40):
+        expected[t] = w[t] - mu - sum(phi[i] * (w[t - 1 - i] - mu) for i in range(p))
+        expected[t] -= sum(theta[j] * expected[t - 1 - j] for j in range(min(q, t)))
+    assert np.allclose(arima.residuals(w, np.array([mu, *coefs]), p, q, True)[0], expected, rtol=0, atol=1e-12)
+
+
+def test_a_refinement_step_tries_each_coefficient_once(monkeypatch):
+    tried, residuals = [], arima.residuals
+    monkeypatch.setattr(arima, "residuals", lambda w, params, *a: tried.append(np.atleast_2d(params).shape[0]) or residuals(w, params, *a))
+    assert arima.fit_css(np.random.default_rng(8).normal(size=80), 1, 1, True, 5) is not None
+    assert set(tried) == {1, 3}
