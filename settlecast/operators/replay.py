@@ -58,14 +58,16 @@ def drift_rate(date: str = "date"):
 def accuracy_by_lag(versions: DataFrame, as_of: dt.date, lags: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7), settle_lag: int = 3) -> DataFrame:
     """Per publisher and days since the reporting day: how far the estimate, and
     the revenue known by then, were from what has settled since."""
-    settled = versions.where("replaced_on IS NULL AND revenue_cad > 0").select("publisher_name", "date", net_revenue().alias("settled"))
+    # taken from the current version before the days are listed, so that each version is shuffled once
+    current = F.when(F.col("replaced_on").isNull() & (F.col("revenue_cad") > 0), net_revenue())
+    settled = versions.withColumn("settled", F.max(current).over(Window.partitionBy("publisher_name", "date"))).where("settled IS NOT NULL")
     first = F.greatest(F.lit(min(lags)), F.datediff("seen_on", "date"))
     last = F.least(F.lit(max(lags)), F.datediff("replaced_on", "date") - 1, F.datediff(F.lit(as_of), "date"))
-    known = (versions.where(first <= last).withColumn("lag_days", F.explode(F.sequence(first, last)))
-             .select("publisher_name", "date", "lag_days", "topsnap_views", F.when(F.col("revenue_cad") > 0, net_revenue()).alias("known"),
+    known = (settled.where(first <= last).withColumn("lag_days", F.explode(F.sequence(first, last)))
+             .select("publisher_name", "lag_days", "topsnap_views", "settled", F.when(F.col("revenue_cad") > 0, net_revenue()).alias("known"),
                      F.date_add("date", F.col("lag_days")).alias("as_of"), F.greatest("lag_days", F.lit(settle_lag)).alias("lag")))
     lines = drift_lines(versions, as_of, tuple(sorted({max(lag, settle_lag) for lag in lags})))
-    pairs = known.join(settled, ["publisher_name", "date"]).join(lines, ["publisher_name", "as_of", "lag"])
+    pairs = known.join(lines, ["publisher_name", "as_of", "lag"]).withColumn("date", F.date_sub("as_of", F.col("lag_days")))
     pairs = pairs.withColumn("estimate", drift_rate() * F.col("topsnap_views") / PER_VIEWS).where("estimate IS NOT NULL")
     error = F.abs(F.col("estimate") - F.col("settled"))
     return pairs.groupBy("publisher_name", "lag_days").agg(

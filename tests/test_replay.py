@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlecast.operators import deliveries as dl
+from settlecast.operators import replay as rp
 from settlecast.plans import replay
 from settlecast.plans.common import tables
 from settlecast.sources.store import Store
@@ -71,3 +72,10 @@ def test_replay_ignores_later_deliveries_and_keeps_its_laws(spark, small):
     changed = log.withColumn("topsnap_views", F.when(late, F.col("topsnap_views") * 2).otherwise(F.col("topsnap_views")))
     again = replay.production_nowcast_replay(spark, Tables(spark, frames={"daily_metrics": changed}), months=months[1:2]).first()
     assert (again.forest_revenue_cad, again.direct_revenue_cad) == pytest.approx((rows[0].forest_revenue_cad, rows[0].direct_revenue_cad))
+
+
+def test_accuracy_shuffles_the_listed_days_once(spark, small):
+    versions = replay._versions(spark, small, Store(spark, "shuffle_test"), replay.RATE_VALUES)
+    assert set(versions.columns) == {"date", "publisher_name", "topsnap_views", "revenue_cad", "seen_on", "replaced_on"}
+    plan = rp.accuracy_by_lag(versions, dt.date(2026, 7, 1))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
