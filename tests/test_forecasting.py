@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -222,3 +223,15 @@ def test_a_refinement_step_tries_each_coefficient_once(monkeypatch):
     monkeypatch.setattr(arima, "residuals", lambda w, params, *a: tried.append(np.atleast_2d(params).shape[0]) or residuals(w, params, *a))
     assert arima.fit_css(np.random.default_rng(8).normal(size=80), 1, 1, True, 5) is not None
     assert set(tried) == {1, 3}
+
+
+def test_series_are_fitted_side_by_side_as_if_alone(monkeypatch):
+    draw = np.random.default_rng(4)
+    series = [10 + np.convolve(draw.normal(size=91), [1, 0.5], "valid")[:length] for length in [90] * 30 + [40, 12, 5]]
+    series += [np.arange(90.0), np.full(90, 3.0)]
+    calls, residuals = [], arima.residuals
+    monkeypatch.setattr(arima, "residuals", lambda *args: calls.append(1) or residuals(*args))
+    alone = [arima.fit_series(y) for y in series]
+    calls_alone = len(calls)
+    assert arima.fit_series_batch(series) == alone
+    assert len(calls) - calls_alone < calls_alone / 2
