@@ -235,3 +235,10 @@ def test_series_are_fitted_side_by_side_as_if_alone(monkeypatch):
     calls_alone = len(calls)
     assert arima.fit_series_batch(series) == alone
     assert len(calls) - calls_alone < calls_alone / 2
+
+
+def test_a_task_holds_few_series_at_a_time():
+    batches = [pd.DataFrame({"series": range(rows)}) for rows in (2 * fc.SERIES_AT_ONCE + 1, 3)]
+    found = list(fc.pieces(batches))
+    assert max(map(len, found)) == fc.SERIES_AT_ONCE
+    assert pd.concat(found)["series"].tolist() == pd.concat(batches)["series"].tolist()
